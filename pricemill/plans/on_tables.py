@@ -346,3 +346,101 @@ def batch_interval_requests(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "batch_interval_requests")
     RQ.refused_requests(requests).write.parquet(f"{out}/refused")
     return RQ.batch_interval_requests(requests, _bars(spark, folder))
+
+
+# --- streaming: each table is read as a stream, processed to the end, and the
+# --- published result is read back -------------------------------------------------
+
+LATENESS_DAYS = 7
+
+
+def _stream(spark, folder, name, schema):
+    from ..streaming.common import stream_parquet
+
+    return stream_parquet(spark, T.table_path(folder, name), schema)
+
+
+def stream_interval_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    from ..schema import DAILY_BARS_SCHEMA
+    from ..streaming import bars as S
+
+    work = new_work_dir(spark, "stream_interval_aggregate")
+    S.stream_interval_aggregate(
+        _stream(spark, folder, "daily_bars", DAILY_BARS_SCHEMA), START, END, OP, FIELD,
+        f"{work}/out", f"{work}/checkpoint",
+    )
+    return S.read_interval_aggregate(spark, f"{work}/out")
+
+
+def stream_yearly_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    from ..schema import DAILY_BARS_SCHEMA
+    from ..streaming import bars as S
+
+    work = new_work_dir(spark, "stream_yearly_ranges")
+    S.stream_yearly_ranges(_stream(spark, folder, "daily_bars", DAILY_BARS_SCHEMA), f"{work}/out", f"{work}/checkpoint")
+    return S.read_yearly_ranges(spark, f"{work}/out")
+
+
+def stream_yearly_winners(spark: SparkSession, folder: str) -> DataFrame:
+    from ..schema import DAILY_BARS_SCHEMA
+    from ..streaming import bars as S
+
+    work = new_work_dir(spark, "stream_yearly_winners")
+    S.stream_yearly_winners(_stream(spark, folder, "daily_bars", DAILY_BARS_SCHEMA), f"{work}/out", f"{work}/checkpoint")
+    return S.read_yearly_winners(spark, f"{work}/out")
+
+
+def stream_upsert_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
+    from ..schema import DAILY_BARS_SCHEMA
+    from ..streaming import bars as S
+
+    work = new_work_dir(spark, "stream_upsert_daily_bars")
+    S.stream_upsert_daily_bars(_stream(spark, folder, "daily_bars", DAILY_BARS_SCHEMA), f"{work}/out", f"{work}/checkpoint")
+    return S.read_upserted_bars(spark, f"{work}/out")
+
+
+def stream_weekly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    from ..schema import DAILY_BARS_SCHEMA
+    from ..streaming import bars as S
+
+    work = new_work_dir(spark, "stream_weekly_volume")
+    S.stream_weekly_volume(
+        _stream(spark, folder, "daily_bars", DAILY_BARS_SCHEMA), LATENESS_DAYS,
+        f"{work}/weekly", f"{work}/late", f"{work}/checkpoint",
+    )
+    return S.read_weekly_volume(spark, f"{work}/weekly")
+
+
+def stream_late_bars(spark: SparkSession, folder: str) -> DataFrame:
+    from ..schema import DAILY_BARS_SCHEMA
+    from ..streaming import bars as S
+
+    work = new_work_dir(spark, "stream_late_bars")
+    S.stream_weekly_volume(
+        _stream(spark, folder, "daily_bars", DAILY_BARS_SCHEMA), LATENESS_DAYS,
+        f"{work}/weekly", f"{work}/late", f"{work}/checkpoint",
+    )
+    return S.read_late_bars(spark, f"{work}/late")
+
+
+def stream_ingest_price_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from ..schema import PRICE_LINES_SCHEMA
+    from ..streaming import lines as S
+
+    work = new_work_dir(spark, "stream_ingest_price_lines")
+    S.stream_ingest_price_lines(_stream(spark, folder, "price_lines", PRICE_LINES_SCHEMA), f"{work}/table", f"{work}/checkpoint")
+    bars, _ = S.read_stream_ingest(spark, f"{work}/table")
+    return bars
+
+
+def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    from ..schema import CORPUS_LINES_SCHEMA
+    from ..streaming import lines as S
+
+    work = new_work_dir(spark, "stream_word_count")
+    stop = Wd.normalize_stop_list(T.stop_words(spark, folder))
+    S.stream_word_count(
+        _stream(spark, folder, "corpus_lines", CORPUS_LINES_SCHEMA), stop, CASE_SENSITIVE,
+        f"{work}/out", f"{work}/checkpoint",
+    )
+    return S.read_word_count(spark, f"{work}/out")
