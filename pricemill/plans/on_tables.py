@@ -444,3 +444,15 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
         f"{work}/out", f"{work}/checkpoint",
     )
     return S.read_word_count(spark, f"{work}/out")
+
+
+INCREMENTAL_BATCHES = 4
+
+
+def incremental_yearly_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges maintained over four arrival-ordered batches of the bars."""
+    from . import incremental as INC
+
+    bars = _bars(spark, folder)
+    state = new_work_dir(spark, "incremental_yearly_ranges")
+    return INC.incremental_yearly_ranges(spark, bars, state, INC.batch_cuts(bars, INCREMENTAL_BATCHES))
