@@ -456,3 +456,11 @@ def incremental_yearly_ranges(spark: SparkSession, folder: str) -> DataFrame:
     bars = _bars(spark, folder)
     state = new_work_dir(spark, "incremental_yearly_ranges")
     return INC.incremental_yearly_ranges(spark, bars, state, INC.batch_cuts(bars, INCREMENTAL_BATCHES))
+
+
+# --- analytics ---------------------------------------------------------------------------
+
+def co_moving_ticker_groups(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.correlation import co_moving_ticker_groups as groups
+
+    return groups(_bars(spark, folder))
