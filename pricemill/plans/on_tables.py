@@ -464,3 +464,21 @@ def co_moving_ticker_groups(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.correlation import co_moving_ticker_groups as groups
 
     return groups(_bars(spark, folder))
+
+
+def ticker_return_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.models import ticker_return_clusters as clusters
+
+    return clusters(_bars(spark, folder))
+
+
+def next_day_direction_model(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.models import next_day_direction_model as model
+
+    return model(_bars(spark, folder))
+
+
+def bar_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.models import bar_anomaly_scores as scores
+
+    return scores(_bars(spark, folder))
