@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from ..functions.records import drop_line_end, malformed_reason, parse_lines
 from ..schema import BAR_COLUMNS
-from .text import normalize_paths
+from .text import normalize_paths, read_lines
 
 
 def read_price_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Raw lines of landed price files as ``file_path, line``."""
-    df = spark.read.option("recursiveFileLookup", "true").text(normalize_paths(paths), lineSep="\n")
+    df = read_lines(spark, normalize_paths(paths))
     return df.select(F.input_file_name().alias("file_path"), F.col("value").alias("line"))
 
 
