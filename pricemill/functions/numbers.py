@@ -32,9 +32,8 @@ def parse_double(c: Column | str) -> Column:
     infinities give null.
     """
     c = F.col(c) if isinstance(c, str) else c
-    s = F.trim(F.regexp_replace(c, r"\r$", ""))
-    ok = s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-    return finite_or_null(F.when(ok, s.try_cast("double")))
+    ok = c.rlike(r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\r?$")
+    return finite_or_null(F.when(ok, c.try_cast("double")))
 
 
 def _let(value: Column, body) -> Column:

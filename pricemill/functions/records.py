@@ -16,7 +16,7 @@ from ..schema import (
     REASON_BAD_PRICE,
     REASON_TOO_FEW_FIELDS,
 )
-from .numbers import parse_double
+from .numbers import finite_or_null, is_finite, parse_double
 
 N_FIELDS = 14
 FIELD_NAMES = [f"f{i}" for i in range(1, N_FIELDS + 1)]
@@ -51,16 +51,56 @@ def drop_line_end(c: Column) -> Column:
 def parse_iso_date(c: Column | str) -> Column:
     """A ``yyyy-MM-dd`` text with a real month and day as a date, else null."""
     c = F.col(c) if isinstance(c, str) else c
-    s = drop_line_end(c)
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c.substr(1, 10), "yyyy-MM-dd"))
+
+
+# A number field: decimal or exponent form, optional sign, blanks around it and
+# a carriage return at the very end.  The cast below trims the blanks itself.
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\r?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\r?$"
+_F, _N = "_fields", "_numbers"
+
+
+def _number_or_null(text: Column) -> Column:
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
+def with_line_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``_fields`` (the split line) and ``_numbers2``..``_numbers13`` (fields
+    3 to 14 as doubles, null where not a number), so later expressions read
+    these columns instead of splitting and parsing the line again."""
+    split = lines.withColumn(_F, field_array(line_col))
+    numbers = [_number_or_null(F.get(F.col(_F), i)).alias(f"{_N}{i}") for i in range(2, N_FIELDS)]
+    return split.select("*", *numbers)
+
+
+def _reason_from_fields() -> Column:
+    fields = F.col(_F)
+    bad_price = None
+    for pos in PRICE_FIELD_POSITIONS:
+        bad = ~F.coalesce(is_finite(F.col(f"{_N}{pos - 1}")), F.lit(False))
+        bad_price = bad if bad_price is None else (bad_price | bad)
+    # The split keeps at most 15 parts, so fewer than six parts means fewer than six fields.
+    return (
+        F.when(F.size(fields) < MIN_FIELDS, F.lit(REASON_TOO_FEW_FIELDS))
+        .when(parse_iso_date(F.get(fields, 1)).isNull(), F.lit(REASON_BAD_DATE))
+        .when(bad_price, F.lit(REASON_BAD_PRICE))
+    )
+
+
+def with_reason(lines: DataFrame, line_col: str = "line", reason_col: str = "reason") -> DataFrame:
+    """``lines`` plus the first reason each line cannot be used (null when valid)."""
+    annotated = with_line_fields(lines, line_col)
+    return annotated.select(*lines.columns, _reason_from_fields().alias(reason_col))
 
 
 def malformed_reason(line: Column | str) -> Column:
-    """The first reason a price line cannot be used, or null when it is valid.
+    """Column form of the reason check, for single expressions over a line.
 
     ``too_few_fields`` (fewer than six fields, blank lines included), then
     ``bad_date`` (field 2 not a real ``yyyy-MM-dd`` date, so header lines land
     here), then ``bad_price`` (high, low or close empty or not a finite number).
+    Tables of lines should use :func:`with_reason`, which parses each line once.
     """
     line = F.col(line) if isinstance(line, str) else line
     fields = field_array(line)
@@ -69,7 +109,7 @@ def malformed_reason(line: Column | str) -> Column:
         missing = parse_double(nth_field(fields, pos)).isNull()
         bad_price = missing if bad_price is None else (bad_price | missing)
     return (
-        F.when(field_count(line) < MIN_FIELDS, F.lit(REASON_TOO_FEW_FIELDS))
+        F.when(F.size(fields) < MIN_FIELDS, F.lit(REASON_TOO_FEW_FIELDS))
         .when(parse_iso_date(nth_field(fields, 2)).isNull(), F.lit(REASON_BAD_DATE))
         .when(bad_price, F.lit(REASON_BAD_PRICE))
     )
@@ -81,10 +121,9 @@ def split_fields(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     Blanks, quotes and a trailing carriage return are kept; a field beyond the
     end of the line is null and an empty field is the empty string.
     """
-    fields = field_array(line_col)
-    return lines.select(
-        *keep,
-        *[nth_field(fields, i + 1).alias(name) for i, name in enumerate(FIELD_NAMES)],
+    split = lines.select(*keep, field_array(line_col).alias(_F))
+    return split.select(
+        *keep, *[nth_field(F.col(_F), i + 1).alias(name) for i, name in enumerate(FIELD_NAMES)]
     )
 
 
@@ -99,6 +138,22 @@ def cast_fields(fields: DataFrame, keep: tuple[str, ...] = ("file_path", "line_n
     )
 
 
+def typed_columns() -> list[Column]:
+    """Bar columns read from ``_fields``/``_numbers`` of :func:`with_line_fields`,
+    where a trailing carriage return is not part of the last field."""
+    fields = F.col(_F)
+    return [
+        F.get(fields, 0).alias("ticker"),
+        parse_iso_date(F.get(fields, 1)).alias("trade_date"),
+        *[finite_or_null(F.col(f"{_N}{i + 2}")).alias(name) for i, name in enumerate(NUMERIC_FIELDS)],
+    ]
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
-    """Typed bar columns straight from raw lines (split, then cast)."""
-    return cast_fields(split_fields(lines, line_col, keep), keep)
+    """Typed bar columns straight from raw lines, each line split and parsed once."""
+    return with_line_fields(lines, line_col).select(*keep, *typed_columns())
+
+
+def classify(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_path", "line_no", "line")) -> DataFrame:
+    """``keep`` columns, the typed bar columns and ``reason`` of every line."""
+    return with_line_fields(lines, line_col).select(*keep, *typed_columns(), _reason_from_fields().alias("reason"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import is_finite
-from ..functions.records import malformed_reason
+from ..functions.records import with_reason
 from ..schema import (
     DAILY_BARS_COLUMNS,
     PRICE_HEADER,
@@ -101,15 +101,13 @@ def ticker_spelling_variants(bars: DataFrame) -> DataFrame:
 
 def flag_malformed_prices(lines: DataFrame) -> DataFrame:
     """Every raw line with the first reason it cannot be used, or null."""
-    return lines.select("file_path", "line_no", "line", malformed_reason("line").alias("reason"))
+    return with_reason(lines.select("file_path", "line_no", "line"))
 
 
 def price_file_audit(lines: DataFrame) -> DataFrame:
     """Per landed file: line counts by outcome, whether it opens with the header,
     and its arrival time.  ``valid`` plus the three reason counts equals ``lines``."""
-    flagged = lines.select(
-        "file_path", "line_no", "line", "received_at", malformed_reason("line").alias("reason")
-    )
+    flagged = with_reason(lines.select("file_path", "line_no", "line", "received_at"))
 
     def count_reason(reason):
         return F.count(F.when(F.col("reason") == reason, 1))

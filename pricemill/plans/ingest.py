@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..functions.records import drop_line_end, malformed_reason, parse_lines
+from ..functions.records import classify
 from ..schema import BAR_COLUMNS
 
 TYPED_COLUMNS = ["file_path", "line_no", *BAR_COLUMNS]
@@ -22,9 +22,7 @@ QUARANTINE_COLUMNS = ["file_path", "line_no", "line", "reason"]
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its reason (null when valid) and, for valid lines, typed
     columns parsed from the line without its trailing carriage return."""
-    flagged = lines.select("file_path", "line_no", "line", malformed_reason("line").alias("reason"))
-    typed = parse_lines(flagged.withColumn("_body", drop_line_end(F.col("line"))), "_body",
-                        keep=("file_path", "line_no", "line", "reason"))
+    typed = classify(lines)
     return typed.withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
 
 

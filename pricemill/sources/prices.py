@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.records import drop_line_end, malformed_reason, parse_lines
+from ..functions.records import drop_line_end, parse_lines
 from ..schema import BAR_COLUMNS
 from .text import normalize_paths, read_lines
 
@@ -36,6 +36,3 @@ def scan_prices_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     return parse_price_csv_lines(read_price_lines(spark, paths))
 
 
-def flag_price_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Every line with ``reason``: null for a usable line, else why not."""
-    return lines.withColumn("reason", malformed_reason(line_col))
