@@ -482,3 +482,16 @@ def bar_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.models import bar_anomaly_scores as scores
 
     return scores(_bars(spark, folder))
+
+
+def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The malformed lines the ingest sets aside, with the reason of each."""
+    table = new_work_dir(spark, "ingest_quarantine")
+    I.ingest_price_lines(spark, T.price_lines(spark, folder), table)
+    _, bad = I.read_ingested(spark, table)
+    return bad
+
+
+def refused_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Interval requests that cannot run, with the first reason each is refused."""
+    return RQ.refused_requests(T.job_requests(spark, folder))

@@ -1,0 +1,6 @@
+-- Interval requests that cannot run, with the first reason each is refused.
+SELECT request_id, CASE WHEN op IS NULL OR op NOT IN ('avg', 'min', 'max') THEN 'bad_op'
+  WHEN field IS NULL OR field NOT IN ('close', 'low', 'high') THEN 'bad_field'
+  WHEN (CASE WHEN regexp_matches(start_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN CAST(try_strptime(start_date, '%m/%d/%Y') AS DATE) END) IS NULL THEN 'bad_start_date'
+  WHEN (CASE WHEN regexp_matches(end_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN CAST(try_strptime(end_date, '%m/%d/%Y') AS DATE) END) IS NULL THEN 'bad_end_date' END AS reason
+FROM job_requests WHERE reason IS NOT NULL
