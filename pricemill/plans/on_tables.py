@@ -37,6 +37,7 @@ TOP_K_PER_YEAR = 10
 HEAVY_HITTER_SHARE = 0.001
 SAMPLE_FRACTION, SAMPLE_SEED = 0.1, 42
 REPORT_SHARDS = 4
+INCREMENTAL_BATCHES = 4
 
 
 def _bars(spark, folder):
@@ -151,7 +152,15 @@ def dedupe_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return B.latest_bars(_bars(spark, folder))
+    """The bars merged into a stored current-bar table in four arrival batches,
+    applied newest first to show the order does not matter."""
+    from . import incremental as INC
+    from . import upsert as U
+
+    bars = _bars(spark, folder)
+    state = new_work_dir(spark, "upsert_daily_bars")
+    cuts = INC.batch_cuts(bars, INCREMENTAL_BATCHES)
+    return U.upsert_in_batches(spark, bars, state, cuts, order=list(range(len(cuts), -1, -1)))
 
 
 def bar_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,8 +455,6 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_word_count(spark, f"{work}/out")
 
 
-INCREMENTAL_BATCHES = 4
-
 
 def incremental_yearly_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Ranges maintained over four arrival-ordered batches of the bars."""
