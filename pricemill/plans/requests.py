@@ -44,6 +44,12 @@ def batch_interval_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """``request_id, ticker, value`` for every valid request, in one pass over ``bars``."""
     valid = check_requests(requests).where(F.col("reason").isNull()).where(F.col("start") <= F.col("end"))
     valid = broadcast_if_small(valid.select("request_id", "op", "field", "start", "end"))
+    # The requests' overall span (two dates) becomes a literal range filter that
+    # reaches the Parquet scan, so row groups outside every request are skipped.
+    first, last = valid.agg(F.min("start"), F.max("end")).first()
+    if first is None:
+        return bars.sparkSession.createDataFrame([], "request_id bigint, ticker string, value double")
+    bars = bars.where(F.col("trade_date").between(F.lit(first), F.lit(last)))
     cuts = valid.select(F.col("start").alias("cut")).union(valid.select(F.date_add("end", 1).alias("cut"))).distinct()
     segments = cuts.select(
         F.col("cut").alias("seg_start"), F.lead("cut").over(Window.orderBy("cut")).alias("seg_stop")
