@@ -25,7 +25,7 @@ DAY0 = dt.date(2020, 1, 1)
 
 
 def made_up_closes(seed=3, days=120):
-    """Price paths: A, B and C follow one driver; D and E another; F is a flat
+    """Price paths: A, B and C follow one common factor; D and E another; F is a flat
     line; G walks alone; H copies G for 40 days only (too few common days)."""
     rng = np.random.default_rng(seed)
     d1, d2 = rng.normal(0, 0.02, days), rng.normal(0, 0.02, days)
