@@ -66,7 +66,7 @@ def words_of(lines: DataFrame, stop_list: DataFrame, case_sensitive: bool, keys:
     """The counted words of every line, carrying ``keys``: split, drop stop
     words, strip punctuation, drop empties and fold case."""
     W.check_flag(case_sensitive)
-    toks = lines.select(*keys, F.explode(W.tokens("text")).alias("token"))
+    toks = lines.select(*keys, F.explode(F.split("text", W.DELIMITERS)).alias("token")).where(F.col("token") != "")
     kept = filter_stop_words(toks, stop_list)
     return fold_case(strip_punctuation(kept), case_sensitive)
 
@@ -110,29 +110,31 @@ def word_case_variants(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
 
 def vocabulary_summary(lines: DataFrame, stop_list: DataFrame, case_sensitive: bool) -> DataFrame:
     """Per file and for the whole corpus (``file_path`` null): lines, word
-    occurrences and distinct words.  Files without words show zeros."""
-    per_file_words = word_count_by_file(lines, stop_list, case_sensitive)
-    per_file = per_file_words.groupBy("file_path").agg(
-        F.sum("count").alias("words"), F.count("*").alias("distinct_words")
-    )
-    line_counts = lines.groupBy("file_path").agg(F.count("*").alias("lines"))
-    files = line_counts.join(per_file, "file_path", "left").select(
-        "file_path", "lines",
-        F.coalesce("words", F.lit(0)).cast("long").alias("words"),
-        F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"),
-    )
-    corpus_words = per_file_words.groupBy("word").agg(F.sum("count").alias("count")).agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("words"),
-        F.count("*").cast("long").alias("distinct_words"),
+    occurrences and distinct words.  Files without words show zeros.
+
+    One pass over the lines: every line is exploded (a blank line still gives
+    one empty token, which marks the line), stop words are marked with a
+    broadcast left join, and a single aggregate per file and word carries both
+    the word counts and the line counts; a rollup over it adds the corpus row.
+    """
+    W.check_flag(case_sensitive)
+    toks = lines.select("file_path", F.posexplode(F.split("text", W.DELIMITERS)).alias("pos", "token"))
+    marked = toks.join(_stop_side(stop_list), W.stop_key("token") == F.col("_stop"), "left")
+    stripped = W.strip_punctuation("token")
+    is_word = (F.col("token") != "") & F.col("_stop").isNull() & (stripped != "")
+    per_word = (
+        marked.select("file_path", "pos", F.when(is_word, W.fold_case(stripped, case_sensitive)).alias("word"))
+        .groupBy("file_path", "word")
+        .agg(F.count("word").alias("n"), F.count(F.when(F.col("pos") == 0, 1)).alias("line_starts"))
     )
-    corpus_lines = lines.agg(F.count("*").alias("lines"))
-    total = corpus_lines.select(
-        F.lit(None).cast("string").alias("file_path"),
-        "lines",
-        corpus_words.select("words").scalar().alias("words"),
-        corpus_words.select("distinct_words").scalar().alias("distinct_words"),
+    # A rollup on the file adds the corpus row (file_path null) from the same
+    # per-word rows, so the lines are scanned once.
+    summary = per_word.rollup("file_path").agg(
+        F.coalesce(F.sum("line_starts"), F.lit(0)).cast("long").alias("lines"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("words"),
+        F.count_distinct("word").cast("long").alias("distinct_words"),
     )
-    return files.unionByName(total)
+    return summary.select("file_path", "lines", "words", "distinct_words")
 
 
 def stop_word_share_by_file(lines: DataFrame, stop_list: DataFrame) -> DataFrame:
