@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.words import check_flag
 from ..operators.words import word_count
 from ..plans.ingest import QUARANTINE_COLUMNS, TYPED_COLUMNS, classify_lines
-from .common import batch_writer, read_upserts, run_available, start_available, write_batch
+from .common import batch_writer, read_upserts, run_available, start_available
 
 
 def stream_ingest_price_lines(lines: DataFrame, table_path: str, checkpoint: str) -> None:
@@ -47,5 +47,3 @@ def stream_word_count(lines: DataFrame, stop_list: DataFrame, case_sensitive: bo
 def read_word_count(spark: SparkSession, output_path: str) -> DataFrame:
     return read_upserts(spark, output_path, ["word"]).select("word", "count")
 
-
-__all__ = ["stream_ingest_price_lines", "read_stream_ingest", "stream_word_count", "read_word_count", "write_batch"]

@@ -12,7 +12,7 @@ from pricemill.operators import approx as X
 from pricemill.operators import models as M
 from pricemill.operators import words as W
 from pricemill.operators.components import connected_components
-from pricemill.operators.correlation import co_moving_ticker_groups, correlated_pairs, daily_returns
+from pricemill.operators.correlation import co_moving_ticker_groups, daily_returns
 from pricemill.plans import incremental as INC
 from pricemill.operators import aggregates as A
 from pricemill.sources import tables as T

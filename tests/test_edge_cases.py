@@ -4,7 +4,6 @@ blank-containing tickers, malformed lines and the word rules."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricemill.functions.records import malformed_reason
 from pricemill.operators import aggregates as A

@@ -5,7 +5,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricemill.functions.records import parse_lines
 from pricemill.operators import aggregates as A
