@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import finite_or_null, is_finite
 from ..schema import AGG_FIELDS, AGG_OPS
-from .bars import check_field, date_range_condition, latest_bars
+from .bars import between_dates, check_field, latest_bars
 
 _AGG = {"avg": F.avg, "min": F.min, "max": F.max}
 
@@ -63,18 +63,16 @@ def interval_aggregate(
     """
     check_op(op)
     check_field(field)
-    cond = date_range_condition(start, end)
-    return agg_by_ticker(bars.where(cond).select("ticker", F.col(field).alias("value")), op)
+    return agg_by_ticker(between_dates(bars, start, end).select("ticker", F.col(field).alias("value")), op)
 
 
 def interval_aggregate_all_combos(bars: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """All nine ``op`` x ``field`` interval aggregates in one scan and one shuffle."""
-    cond = date_range_condition(start, end)
     aggs = [
         _AGG[op](finite_or_null(field)).alias(f"{op}_{field}")
         for op in AGG_OPS for field in AGG_FIELDS
     ]
-    wide = bars.where(cond).groupBy("ticker").agg(*aggs)
+    wide = between_dates(bars, start, end).groupBy("ticker").agg(*aggs)
     stack = ", ".join(f"'{op}', '{field}', {op}_{field}" for op in AGG_OPS for field in AGG_FIELDS)
     return (
         wide.selectExpr("ticker", f"stack({len(AGG_OPS) * len(AGG_FIELDS)}, {stack}) AS (op, field, value)")
@@ -85,9 +83,8 @@ def interval_aggregate_all_combos(bars: DataFrame, start: dt.date | str, end: dt
 
 def interval_stats_by_ticker(bars: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Count, mean, minimum and maximum of the finite close per ticker in an interval."""
-    cond = date_range_condition(start, end)
     return (
-        bars.where(cond & is_finite("close"))
+        between_dates(bars, start, end).where(is_finite("close"))
         .groupBy("ticker")
         .agg(
             F.count("*").alias("n"),

@@ -33,10 +33,24 @@ def date_range_condition(start: dt.date | str, end: dt.date | str, col: str = "t
     return (c >= F.lit(lo)) & (c <= F.lit(hi))
 
 
+def between_dates(bars: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Rows of ``bars`` dated ``start``..``end`` inclusive.
+
+    When the table is stored month-partitioned (a ``trade_month`` column, see
+    :mod:`pricemill.sinks.layout`), the same bounds are also stated on the
+    partition column so Spark lists and reads only the months in range.
+    """
+    cond = date_range_condition(start, end)
+    if "trade_month" in bars.columns:
+        lo, hi = parse_bound(start), parse_bound(end)
+        month = F.col("trade_month")
+        cond = cond & (month >= F.lit(lo.replace(day=1))) & (month <= F.lit(hi.replace(day=1)))
+    return bars.where(cond)
+
+
 def filter_date_range(bars: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Bars dated from ``start`` to ``end``, both included; reversed gives none."""
-    cond = date_range_condition(start, end)
-    return bars.where(cond).select("ticker", "trade_date", "high", "low", "close")
+    return between_dates(bars, start, end).select("ticker", "trade_date", "high", "low", "close")
 
 
 def with_year(bars: DataFrame, date_col: str = "trade_date") -> DataFrame:

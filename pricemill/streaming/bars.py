@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import finite_or_null, is_finite
 from ..operators.aggregates import check_op, pooled_high, pooled_low
-from ..operators.bars import check_field, date_range_condition
+from ..operators.bars import between_dates, check_field
 from ..operators.ranking import top1_per_year
 from ..schema import DAILY_BARS_COLUMNS
 from .common import (
@@ -38,7 +38,7 @@ def stream_interval_aggregate(
     check_op(op)
     check_field(field)
     agg = (
-        bars.where(date_range_condition(start, end) & is_finite(field))
+        between_dates(bars, start, end).where(is_finite(field))
         .groupBy("ticker")
         .agg(_AGG[op](field).alias("value"))
     )

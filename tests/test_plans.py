@@ -45,3 +45,18 @@ def test_core_queries_run_no_python(spark):
                  "format_report_line", "monthly_bars", "batch_interval_requests", "bar_quality_summary"]:
         p = plan(getattr(on_tables, name)(spark, folder))
         assert "Python" not in p and "ArrowEval" not in p, name
+
+
+def test_month_partitioned_bars_are_pruned(spark, tmp_path):
+    from pricemill.operators.aggregates import interval_aggregate
+    from pricemill.sinks.layout import write_daily_bars
+    from pricemill.sources.tables import daily_bars
+
+    bars = daily_bars(spark, table_folder("sf0.01"))
+    write_daily_bars(bars, str(tmp_path / "bars"))
+    laid_out = spark.read.parquet(str(tmp_path / "bars"))
+    query = interval_aggregate(laid_out, "3/15/1996", "2/1/1997", "max", "high")
+    p = plan(query)
+    assert "PartitionFilters: [isnotnull(trade_month" in p and "(trade_month#" in p
+    want = {r.ticker: r.value for r in interval_aggregate(bars, "3/15/1996", "2/1/1997", "max", "high").collect()}
+    assert {r.ticker: r.value for r in query.collect()} == want
