@@ -499,6 +499,6 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return bad
 
 
-def refused_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Interval requests that cannot run, with the first reason each is refused."""
-    return RQ.refused_requests(T.job_requests(spark, folder))
+def request_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every interval request: run or refused (with why), tickers answered, bars used."""
+    return RQ.request_audit(T.job_requests(spark, folder), _bars(spark, folder))

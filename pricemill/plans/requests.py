@@ -42,13 +42,34 @@ def refused_requests(requests: DataFrame) -> DataFrame:
 
 def batch_interval_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """``request_id, ticker, value`` for every valid request, in one pass over ``bars``."""
+    return _answers(requests, bars).select("request_id", "ticker", "value")
+
+
+def request_audit(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per request: ``status`` (``run`` or ``refused``), the refusal
+    ``reason``, and for a run the number of tickers answered and of bars used."""
+    per_request = _answers(requests, bars).groupBy("request_id").agg(
+        F.count("*").alias("tickers"), F.sum("n").alias("bars")
+    )
+    checked = check_requests(requests).select("request_id", "reason")
+    return checked.join(per_request, "request_id", "left").select(
+        "request_id",
+        F.when(F.col("reason").isNull(), F.lit("run")).otherwise(F.lit("refused")).alias("status"),
+        "reason",
+        F.coalesce("tickers", F.lit(0)).cast("long").alias("tickers"),
+        F.coalesce("bars", F.lit(0)).cast("long").alias("bars"),
+    )
+
+
+def _answers(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """``request_id, ticker, value, n`` (bars with a finite value) per valid request."""
     valid = check_requests(requests).where(F.col("reason").isNull()).where(F.col("start") <= F.col("end"))
     valid = broadcast_if_small(valid.select("request_id", "op", "field", "start", "end"))
     # The requests' overall span (two dates) becomes a literal range filter that
     # reaches the Parquet scan, so row groups outside every request are skipped.
     first, last = valid.agg(F.min("start"), F.max("end")).first()
     if first is None:
-        return bars.sparkSession.createDataFrame([], "request_id bigint, ticker string, value double")
+        return bars.sparkSession.createDataFrame([], "request_id bigint, ticker string, value double, n bigint")
     bars = bars.where(F.col("trade_date").between(F.lit(first), F.lit(last)))
     cuts = valid.select(F.col("start").alias("cut")).union(valid.select(F.date_add("end", 1).alias("cut"))).distinct()
     segments = cuts.select(
@@ -77,7 +98,10 @@ def batch_interval_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
             F.min(f"lo_{f}").alias(f"lo_{f}"), F.max(f"hi_{f}").alias(f"hi_{f}"),
         ]
     combined = partials.join(covers, "seg_start").groupBy("request_id", "op", "field", "ticker").agg(*combined_aggs)
-    value = None
+    value, count = None, None
+    for f in AGG_FIELDS:
+        chosen = F.col("field") == f
+        count = F.when(chosen, F.col(f"n_{f}")) if count is None else count.when(chosen, F.col(f"n_{f}"))
     for f in AGG_FIELDS:
         for op, expr in (
             ("avg", F.col(f"s_{f}") / F.col(f"n_{f}")),
@@ -86,4 +110,6 @@ def batch_interval_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
         ):
             cond = (F.col("op") == op) & (F.col("field") == f) & (F.col(f"n_{f}") > 0)
             value = F.when(cond, expr) if value is None else value.when(cond, expr)
-    return combined.select("request_id", "ticker", value.alias("value")).where(F.col("value").isNotNull())
+    return combined.select("request_id", "ticker", value.alias("value"), count.alias("n")).where(
+        F.col("value").isNotNull()
+    )

@@ -48,3 +48,21 @@ def test_partitioning_and_order_do_not_matter(spark, generated):
     winners = {r.year: r.difference for r in R.yearly_top_fluctuation(df).collect()}
     for r in A.agg_yearly_range(df).collect():
         assert r.difference <= winners[r.year]
+
+
+def test_yearly_range_equals_min_max_of_unpivoted_prices(spark):
+    from pyspark.sql import functions as F
+
+    from pricemill.functions.numbers import is_finite
+    from pricemill.operators.bars import unpivot_high_low
+    from pricemill.sources.tables import daily_bars
+
+    from .conftest import table_folder
+
+    bars = daily_bars(spark, table_folder("odd"))
+    via_unpivot = (
+        unpivot_high_low(bars).where(is_finite("price"))
+        .groupBy("ticker", "year").agg(F.min("price").alias("low"), F.max("price").alias("high"))
+        .withColumn("difference", F.col("high") - F.col("low"))
+    )
+    assert rows(A.agg_yearly_range(bars)) == rows(via_unpivot.select("ticker", "year", "low", "high", "difference"))
