@@ -7,6 +7,8 @@ all as JVM-side expressions that stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +27,11 @@ PRICE_FIELD_POSITIONS = (4, 5, 6)
 MIN_FIELDS = 6
 
 
-def field_array(line: Column | str) -> Column:
-    """The comma-separated fields of ``line``; fields past the 14th are folded
+def field_array(line: Column | str, sep: str = ",") -> Column:
+    """The ``sep``-separated fields of ``line``; fields past the 14th are folded
     into one trailing element so long lines cost no extra array work."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.split(line, ",", N_FIELDS + 1)
+    return F.split(line, re.escape(sep), N_FIELDS + 1)
 
 
 def field_count(line: Column | str) -> Column:
@@ -115,13 +117,17 @@ def malformed_reason(line: Column | str) -> Column:
     )
 
 
-def split_fields(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
+def split_fields(
+    lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_path", "line_no"), sep: str = ",",
+) -> DataFrame:
     """Positional string fields ``f1`` to ``f14`` of each line, unchanged.
 
-    Blanks, quotes and a trailing carriage return are kept; a field beyond the
-    end of the line is null and an empty field is the empty string.
+    ``sep`` is the field separator (a comma for price files; a tab or a space
+    for report lines).  Blanks, quotes and a trailing carriage return are kept;
+    a field beyond the end of the line is null and an empty field is the empty
+    string.
     """
-    split = lines.select(*keep, field_array(line_col).alias(_F))
+    split = lines.select(*keep, field_array(line_col, sep).alias(_F))
     return split.select(
         *keep, *[nth_field(F.col(_F), i + 1).alias(name) for i, name in enumerate(FIELD_NAMES)]
     )

@@ -151,3 +151,13 @@ def test_tokenize_positions(spark):
     lines = spark.createDataFrame([("f", 1, "  a,,b\t(c) "), ("f", 2, "   ")], "file_path string, line_no long, text string")
     got = [(r.line_no, r.pos, r.token) for r in W.tokenize_words(lines).orderBy("line_no", "pos").collect()]
     assert got == [(1, 1, "a"), (1, 2, "b"), (1, 3, "c")]
+
+
+def test_split_fields_other_separators(spark):
+    from pricemill.functions.records import split_fields
+
+    df = spark.createDataFrame([("1963\tAA 51.25 70.37",)], "line string")
+    tab = split_fields(df, keep=(), sep="\t").collect()[0]
+    assert (tab.f1, tab.f2, tab.f3) == ("1963", "AA 51.25 70.37", None)
+    space = split_fields(df, keep=(), sep=" ").collect()[0]
+    assert (space.f1, space.f2, space.f3, space.f4) == ("1963\tAA", "51.25", "70.37", None)
