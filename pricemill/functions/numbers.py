@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INF = float("inf")
+# A number as text: decimal or exponent form, optional sign, blanks around it
+# and a carriage return at the very end (Spark's cast trims the blanks itself).
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\r?$"
 
 
 def is_finite(c: Column | str) -> Column:
@@ -32,8 +35,7 @@ def parse_double(c: Column | str) -> Column:
     infinities give null.
     """
     c = F.col(c) if isinstance(c, str) else c
-    ok = c.rlike(r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\r?$")
-    return finite_or_null(F.when(ok, c.try_cast("double")))
+    return finite_or_null(F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double")))
 
 
 def _let(value: Column, body) -> Column:

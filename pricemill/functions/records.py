@@ -18,13 +18,15 @@ from ..schema import (
     REASON_BAD_PRICE,
     REASON_TOO_FEW_FIELDS,
 )
-from .numbers import finite_or_null, is_finite, parse_double
+from .numbers import NUMBER_PATTERN, finite_or_null, is_finite, parse_double
 
 N_FIELDS = 14
 FIELD_NAMES = [f"f{i}" for i in range(1, N_FIELDS + 1)]
 # Fields of high, low and close (1-based) must be finite for a usable line.
 PRICE_FIELD_POSITIONS = (4, 5, 6)
 MIN_FIELDS = 6
+# A trade date field: yyyy-MM-dd, with a carriage return allowed at the very end.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\r?$"
 
 
 def field_array(line: Column | str, sep: str = ",") -> Column:
@@ -34,12 +36,6 @@ def field_array(line: Column | str, sep: str = ",") -> Column:
     return F.split(line, re.escape(sep), N_FIELDS + 1)
 
 
-def field_count(line: Column | str) -> Column:
-    """Number of comma-separated fields; an empty line has one (empty) field."""
-    line = F.col(line) if isinstance(line, str) else line
-    return F.size(F.split(line, ",", -1))
-
-
 def nth_field(fields: Column, n: int) -> Column:
     """Field ``n`` (1-based) as written, or null past the end of the line."""
     return F.get(fields, n - 1)
@@ -56,10 +52,6 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c.substr(1, 10), "yyyy-MM-dd"))
 
 
-# A number field: decimal or exponent form, optional sign, blanks around it and
-# a carriage return at the very end.  The cast below trims the blanks itself.
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\r?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\r?$"
 _F, _N = "_fields", "_numbers"
 
 
