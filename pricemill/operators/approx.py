@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..functions.numbers import finite_or_null, is_finite
 from .words import word_count, words_of
@@ -57,19 +58,39 @@ def approx_distinct_words_by_file(lines: DataFrame, stop_list: DataFrame, case_s
     )
 
 
+SAMPLE_COLUMNS = ["ticker", "trade_date", "close", "feed_file", "received_at"]
+_UNIT = float(2**53)
+
+
+def _row_draws(df: DataFrame, seed: int):
+    """A uniform draw in [0, 1) per stored row, from a hash of the row's file
+    and its index in that file, or None when ``df`` is not a file scan."""
+    try:
+        located = df.select(
+            "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        )
+    except AnalysisException:
+        return None
+    draw = F.pmod(F.xxhash64("_file", "_row", F.lit(int(seed))), F.lit(2**53)) / F.lit(_UNIT)
+    return located.withColumn("_draw", draw)
+
+
 def sample_daily_bars(bars: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Each bar kept independently with probability ``fraction``, reproducibly.
 
-    Bernoulli sampling per partition, seeded by ``seed`` and the partition
-    index; the same input files and settings give the same rows.
+    On a Parquet table each stored row gets its own draw from a hash of its
+    file, its row index in the file and ``seed``, so the sample depends only on
+    the stored rows, not on how they are split into tasks; repeated rows are
+    drawn separately.  Other inputs use Spark's per-partition Bernoulli sampler.
     """
     if isinstance(fraction, bool) or not isinstance(fraction, (int, float)) or not (0 < fraction <= 1):
         raise ValueError(f"fraction must be in (0, 1], got {fraction!r}")
-    cols = ["ticker", "trade_date", "close", "feed_file", "received_at"]
-    src = bars.select(*cols)
     if fraction >= 1:
-        return src
-    return src.sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
+        return bars.select(*SAMPLE_COLUMNS)
+    drawn = _row_draws(bars, seed)
+    if drawn is None:
+        return bars.select(*SAMPLE_COLUMNS).sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
+    return drawn.where(F.col("_draw") < F.lit(float(fraction))).select(*SAMPLE_COLUMNS)
 
 
 __all__ = [

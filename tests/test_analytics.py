@@ -196,6 +196,15 @@ def test_sample_is_reproducible_and_sized(spark):
     k = sum(a.values())
     assert abs(k - 0.3 * n) <= 4 * math.sqrt(n * 0.3 * 0.7)
     assert X.sample_daily_bars(bars, 1.0, 11).count() == n
+    # The same rows whatever the split of the scan into tasks.
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        finer = T.daily_bars(spark, table_folder("sf0.01"))
+        assert finer.rdd.getNumPartitions() > 1
+        assert as_multiset(map(tuple, X.sample_daily_bars(finer, 0.3, 11).collect())) == a
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
 
 
 def test_incremental_ranges_resume_and_replay(spark, scratch):
