@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..operators.aggregates import agg_yearly_range
-from ..streaming.common import BATCH_COL, read_upserts, write_batch
+from ..streaming.common import published_batch_ids, read_upserts, write_batch
 
 KEYS = ["ticker", "year"]
 
@@ -36,11 +36,7 @@ def batch_cuts(bars: DataFrame, batches: int) -> list[dt.datetime]:
 
 
 def _published_batches(spark: SparkSession, state_path: str) -> set[int]:
-    try:
-        rows = spark.read.parquet(state_path).select(BATCH_COL).distinct().collect()
-    except AnalysisException:
-        return set()
-    return {r[0] for r in rows}
+    return published_batch_ids(spark, state_path)
 
 
 def current_ranges(spark: SparkSession, state_path: str) -> DataFrame:

@@ -153,14 +153,15 @@ def dedupe_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The bars merged into a stored current-bar table in four arrival batches,
-    applied newest first to show the order does not matter."""
+    applied newest first to show the order does not matter.  The stored table
+    is partitioned by year, which suits tables of this size."""
     from . import incremental as INC
     from . import upsert as U
 
     bars = _bars(spark, folder)
     state = new_work_dir(spark, "upsert_daily_bars")
     cuts = INC.batch_cuts(bars, INCREMENTAL_BATCHES)
-    return U.upsert_in_batches(spark, bars, state, cuts, order=list(range(len(cuts), -1, -1)))
+    return U.upsert_in_batches(spark, bars, state, cuts, order=list(range(len(cuts), -1, -1)), period="year")
 
 
 def bar_quality_summary(spark: SparkSession, folder: str) -> DataFrame:

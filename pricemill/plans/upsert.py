@@ -1,8 +1,9 @@
 """Merge arriving daily bars into a stored table of one current bar per key.
 
-The table is an upsert log: each applied batch writes, for the keys it
-touches, the winning version into partition ``batch_id=N``; the current
-table is the newest row of every key.  A batch's rows are first reduced to
+The table is an upsert log partitioned by trading period (month or year)
+and batch: each applied batch writes, for the keys it touches, the winning
+version into ``trade_period=P/batch_id=N``; the current table is the newest
+row of every key.  A batch's rows are first reduced to
 one version per key, then compared with the stored version of the same keys,
 and the greater (latest ``received_at``, then greatest ``feed_file``) is
 written.  So any split of the bars by ``received_at``, applied in any order,
@@ -16,38 +17,50 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.bars import latest_bars
 from ..schema import DAILY_BARS_COLUMNS
-from ..streaming.common import BATCH_COL, read_upserts, write_batch
+from ..streaming.common import published_batch_ids, read_upserts, write_batch
 
 KEYS = ["ticker", "trade_date"]
+PERIOD = "trade_period"
+PERIODS = ("month", "year")
 
 
 def published_batches(spark: SparkSession, state_path: str) -> set[int]:
-    try:
-        rows = spark.read.parquet(state_path).select(BATCH_COL).distinct().collect()
-    except AnalysisException:
-        return set()
-    return {r[0] for r in rows}
+    return published_batch_ids(spark, state_path)
 
 
 def current_bars(spark: SparkSession, state_path: str) -> DataFrame:
     return read_upserts(spark, state_path, KEYS).select(*DAILY_BARS_COLUMNS)
 
 
-def merge_bars(spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int) -> None:
-    """Merge one batch into the stored table as partition ``batch_id``."""
-    incoming = latest_bars(batch.select(*DAILY_BARS_COLUMNS))
+def merge_bars(spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int, period: str = "month") -> None:
+    """Merge one batch into the stored table as partition ``batch_id``.
+
+    ``period`` (``month`` or ``year``) sets the storage partitions: a table of
+    many terabytes wants months, a small one years, so files stay large.
+    """
+    if period not in PERIODS:
+        raise ValueError(f"period must be one of {PERIODS}, got {period!r}")
+    incoming = latest_bars(batch.select(*DAILY_BARS_COLUMNS)).withColumn(PERIOD, F.trunc("trade_date", period))
     if published_batches(spark, state_path):
-        stored = current_bars(spark, state_path)
-        touched = stored.join(incoming.select(*KEYS), KEYS, "left_semi")
+        # Every stored version of the touched keys competes with the new rows;
+        # the greatest version wins, whatever order the batches came in.  The
+        # period is part of the join, so only the periods this batch touches
+        # are read from the stored table (dynamic partition pruning).
+        stored = spark.read.parquet(state_path).select(*DAILY_BARS_COLUMNS, PERIOD)
+        touched = stored.join(incoming.select(*KEYS, PERIOD), [*KEYS, PERIOD], "left_semi")
         incoming = latest_bars(incoming.unionByName(touched))
-    write_batch(incoming, state_path, batch_id)
+    # Range-partition on (period, ticker) so each task writes to few period folders.
+    laid_out = incoming.repartitionByRange(PERIOD, "ticker")
+    write_batch(laid_out, state_path, batch_id, partition_by=(PERIOD,))
 
 
-def upsert_in_batches(spark: SparkSession, bars: DataFrame, state_path: str, cuts: list[dt.datetime], order: list[int] | None = None) -> DataFrame:
+def upsert_in_batches(
+    spark: SparkSession, bars: DataFrame, state_path: str, cuts: list[dt.datetime],
+    order: list[int] | None = None, period: str = "month",
+) -> DataFrame:
     """Split ``bars`` at ``cuts`` of ``received_at`` and merge the batches in
     ``order`` (arrival order by default); return the current table."""
     bounds = [None, *sorted(cuts), None]
@@ -62,5 +75,5 @@ def upsert_in_batches(spark: SparkSession, bars: DataFrame, state_path: str, cut
             cond = cond & (F.col("received_at") >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("received_at") < F.lit(hi))
-        merge_bars(spark, bars.where(cond), state_path, batch_id)
+        merge_bars(spark, bars.where(cond), state_path, batch_id, period)
     return current_bars(spark, state_path)

@@ -31,13 +31,14 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch into ``path/batch_id=N``, replacing that partition only."""
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one batch into ``path/[partition_by=.../]batch_id=N``, replacing
+    only the partitions this batch writes."""
     (
         df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
+        .partitionBy(*partition_by, BATCH_COL)
         .parquet(path)
     )
 
@@ -62,6 +63,20 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path).drop(BATCH_COL)
 
 
+def published_batch_ids(spark: SparkSession, path: str) -> set[int]:
+    """Batch ids present in a batch-keyed table, from its file listing (no scan)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:
+        return set()
+    ids = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith(f"{BATCH_COL}="):
+                ids.add(int(part.split("=", 1)[1]))
+    return ids
+
+
 def read_upserts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest published row of every key from a batch-keyed upsert log."""
     df = spark.read.parquet(path)

@@ -16,11 +16,11 @@ def test_upsert_any_order_and_replay(spark, scratch):
     bars = T.daily_bars(spark, table_folder("odd"))
     want = as_multiset(map(tuple, latest_bars(bars).collect()))
     cuts = INC.batch_cuts(bars, 4)
-    forward = U.upsert_in_batches(spark, bars, f"{scratch}/a", cuts)
+    forward = U.upsert_in_batches(spark, bars, f"{scratch}/a", cuts, period="year")
     assert as_multiset(map(tuple, forward.collect())) == want
-    shuffled = U.upsert_in_batches(spark, bars, f"{scratch}/b", cuts, order=[2, 0, 3, 1])
+    shuffled = U.upsert_in_batches(spark, bars, f"{scratch}/b", cuts, order=[2, 0, 3, 1], period="year")
     assert as_multiset(map(tuple, shuffled.collect())) == want
-    U.merge_bars(spark, bars.where(F.col("received_at") < F.lit(cuts[0])), f"{scratch}/b", 9)
+    U.merge_bars(spark, bars.where(F.col("received_at") < F.lit(cuts[0])), f"{scratch}/b", 9, period="year")
     assert as_multiset(map(tuple, U.current_bars(spark, f"{scratch}/b").collect())) == want
 
 
