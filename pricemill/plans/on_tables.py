@@ -396,7 +396,9 @@ def stream_yearly_winners(spark: SparkSession, folder: str) -> DataFrame:
     from ..streaming import bars as S
 
     work = new_work_dir(spark, "stream_yearly_winners")
-    S.stream_yearly_winners(_stream(spark, folder, "daily_bars", DAILY_BARS_SCHEMA), f"{work}/out", f"{work}/checkpoint")
+    S.stream_yearly_winners(
+        _stream(spark, folder, "daily_bars", DAILY_BARS_SCHEMA), f"{work}/out", f"{work}/ranges", f"{work}/checkpoint"
+    )
     return S.read_yearly_winners(spark, f"{work}/out")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import finite_or_null, is_finite
@@ -14,7 +14,9 @@ from ..operators.bars import between_dates, check_field
 from ..operators.ranking import top1_per_year
 from ..schema import DAILY_BARS_COLUMNS
 from .common import (
+    BATCH_COL,
     batch_writer,
+    published_batch_ids,
     read_batches,
     read_latest_batch,
     read_upserts,
@@ -73,16 +75,36 @@ def read_yearly_ranges(spark: SparkSession, output_path: str) -> DataFrame:
     )
 
 
-def stream_yearly_winners(bars: DataFrame, output_path: str, checkpoint: str) -> None:
+def stream_yearly_winners(bars: DataFrame, output_path: str, ranges_path: str, checkpoint: str) -> None:
     """Publish the whole winner table after every batch.
 
-    The range aggregate runs in complete mode, so each batch sees every
-    ticker-year range (a table of tickers times years) and ranks it.
+    The range aggregate runs in update mode: each batch upserts only the
+    ticker-years it changed into a range log partitioned by year, re-ranks
+    only the years it touched (reading just those year folders), and carries
+    the other years' winners over from the previous publication.  A replayed
+    batch rewrites its own partitions with the same rows.
     """
-    def publish(ranges: DataFrame, batch_id: int) -> None:
-        write_batch(top1_per_year(ranges), output_path, batch_id)
-
-    run_available(start_available(_stream_ranges(bars), checkpoint, publish, output_mode="complete"))
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        write_batch(changed, ranges_path, batch_id, partition_by=("year",))
+        years = changed.select("year").distinct()
+        touched = spark_of(changed).read.parquet(ranges_path).join(years, "year", "left_semi")
+        latest = touched.withColumn(
+            "_rn", F.row_number().over(Window.partitionBy("ticker", "year").orderBy(F.col(BATCH_COL).desc()))
+        ).where("_rn = 1").drop("_rn", BATCH_COL)
+        fresh = top1_per_year(latest)
+        previous_ids = published_batch_ids(spark_of(changed), output_path) - {batch_id}
+        if previous_ids:
+            before = read_latest_batch(spark_of(changed), output_path, below=batch_id)
+            fresh = before.join(years, "year", "left_anti").unionByName(fresh)
+        write_batch(fresh.select("year", "ticker", "low", "high", "difference"), output_path, batch_id)
+        changed.unpersist()
+
+    run_available(start_available(_stream_ranges(bars), checkpoint, publish))
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
 
 
 def read_yearly_winners(spark: SparkSession, output_path: str) -> DataFrame:

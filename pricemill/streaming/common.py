@@ -84,11 +84,15 @@ def read_upserts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", BATCH_COL)
 
 
-def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the newest batch of a log that republishes a whole table."""
-    df = spark.read.parquet(path)
-    newest = df.select(F.max(BATCH_COL)).scalar()
-    return df.where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
+def read_latest_batch(spark: SparkSession, path: str, below: int | None = None) -> DataFrame:
+    """The rows of the newest batch (optionally the newest before ``below``) of
+    a log that republishes a whole table; the batch is found from the file
+    listing, so only its folder is read."""
+    ids = published_batch_ids(spark, path)
+    if below is not None:
+        ids = {i for i in ids if i < below}
+    newest = max(ids)
+    return spark.read.parquet(path).where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
 
 
 def start_available(df: DataFrame, checkpoint: str, sink, output_mode: str = "update") -> StreamingQuery:

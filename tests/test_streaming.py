@@ -67,7 +67,7 @@ def test_stream_ranges_and_winners(spark, scratch, bars):
     assert rows(SB.read_yearly_ranges(spark, f"{scratch}/ranges")) == rows(A.agg_yearly_range(bars))
     SB.stream_yearly_winners(
         stream_parquet(spark, f"{scratch}/landing", DAILY_BARS_SCHEMA, max_files_per_trigger=1),
-        f"{scratch}/winners", f"{scratch}/cp2",
+        f"{scratch}/winners", f"{scratch}/winner_ranges", f"{scratch}/cp2",
     )
     assert rows(SB.read_yearly_winners(spark, f"{scratch}/winners")) == rows(R.yearly_top_fluctuation(bars))
 
