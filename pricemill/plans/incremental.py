@@ -3,7 +3,7 @@
 Bars are applied in batches ordered by ``received_at``.  Each batch computes
 the ranges of the ticker-years it touches, merges them with the stored rows
 of those keys (lowest low, highest high) and publishes the merged rows as
-partition ``batch_id=N`` of an upsert log; the current table is the newest
+partition ``year=Y/batch_id=N`` of an upsert log; the current table is the newest
 row per key.  Merging by min and max is idempotent, and a batch's partition
 is replaced whole if it is written again, so a run that stops can simply be
 started again: batches already published are skipped, the rest applied.
@@ -13,12 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.aggregates import agg_yearly_range
-from ..streaming.common import published_batch_ids, read_upserts, write_batch
+from ..streaming.common import BATCH_COL, published_batch_ids, read_upserts, write_batch
 
 KEYS = ["ticker", "year"]
 
@@ -44,28 +43,24 @@ def current_ranges(spark: SparkSession, state_path: str) -> DataFrame:
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int) -> None:
-    """Merge one batch of bars into the stored range table."""
+    """Merge one batch of bars into the stored range table.
+
+    Only stored rows of the ticker-years the batch touches are read: the log
+    is partitioned by year, and the year is part of the join, so untouched
+    years are pruned before any data is scanned.
+    """
     changed = agg_yearly_range(batch)
-    if batch_id > 0 or _published_batches(spark, state_path):
-        try:
-            stored = current_ranges(spark, state_path)
-        except AnalysisException:
-            stored = None
-    else:
-        stored = None
-    if stored is not None:
-        merged = (
-            changed.join(stored.withColumnsRenamed({"low": "old_low", "high": "old_high"}), KEYS, "left")
-            .select(
-                *KEYS,
-                F.least("low", "old_low").alias("low"),
-                F.greatest("high", "old_high").alias("high"),
-            )
+    if _published_batches(spark, state_path):
+        stored = spark.read.parquet(state_path).join(changed.select(*KEYS), KEYS, "left_semi")
+        newest = stored.withColumn(
+            "_rn", F.row_number().over(Window.partitionBy(*KEYS).orderBy(F.col(BATCH_COL).desc()))
+        ).where("_rn = 1").select(*KEYS, F.col("low").alias("old_low"), F.col("high").alias("old_high"))
+        changed = (
+            changed.join(newest, KEYS, "left")
+            .select(*KEYS, F.least("low", "old_low").alias("low"), F.greatest("high", "old_high").alias("high"))
             .withColumn("difference", F.col("high") - F.col("low"))
         )
-    else:
-        merged = changed
-    write_batch(merged.select("ticker", "year", "low", "high", "difference"), state_path, batch_id)
+    write_batch(changed.select("ticker", "year", "low", "high", "difference"), state_path, batch_id, partition_by=("year",))
 
 
 def incremental_yearly_ranges(spark: SparkSession, bars: DataFrame, state_path: str, cuts: list[dt.datetime]) -> DataFrame:
