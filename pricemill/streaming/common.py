@@ -84,6 +84,13 @@ def read_upserts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", BATCH_COL)
 
 
+def compact_upserts(spark: SparkSession, path: str, keys: list[str], new_path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write the current row of every key of an upsert log as the single batch
+    of a new log at ``new_path``; readers switch to it, and the old log stays
+    untouched until its owner removes it."""
+    write_batch(read_upserts(spark, path, keys), new_path, 0, partition_by)
+
+
 def read_latest_batch(spark: SparkSession, path: str, below: int | None = None) -> DataFrame:
     """The rows of the newest batch (optionally the newest before ``below``) of
     a log that republishes a whole table; the batch is found from the file

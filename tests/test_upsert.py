@@ -32,3 +32,15 @@ def test_upsert_resumes_after_a_stop(spark, scratch):
     done = U.upsert_in_batches(spark, bars, f"{scratch}/s", cuts)
     assert U.published_batches(spark, f"{scratch}/s") == {0, 1, 2}
     assert as_multiset(map(tuple, done.collect())) == as_multiset(map(tuple, latest_bars(bars).collect()))
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    from pricemill.streaming.common import compact_upserts
+
+    bars = T.daily_bars(spark, table_folder("sf0.001"))
+    cuts = INC.batch_cuts(bars, 3)
+    before = U.upsert_in_batches(spark, bars, f"{scratch}/log", cuts, period="year")
+    compact_upserts(spark, f"{scratch}/log", U.KEYS, f"{scratch}/compact", partition_by=(U.PERIOD,))
+    assert U.published_batches(spark, f"{scratch}/compact") == {0}
+    after = U.current_bars(spark, f"{scratch}/compact")
+    assert as_multiset(map(tuple, after.collect())) == as_multiset(map(tuple, before.collect()))
