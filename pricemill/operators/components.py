@@ -55,7 +55,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     )
     for _ in range(MAX_ROUNDS):
         nxt = _small_star(_large_star(cur)).checkpoint()
-        if nxt.exceptAll(cur).isEmpty() and cur.exceptAll(nxt).isEmpty():
+        # Both edge sets are distinct, so containment plus equal size is equality.
+        if nxt.count() == cur.count() and nxt.exceptAll(cur).isEmpty():
             cur = nxt
             break
         cur = nxt
