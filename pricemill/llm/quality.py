@@ -18,7 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .text import _BYTE_CODE, Bytes, Runs, as_bytes, find_words, fingerprints, mix, powers, runs, slices, windows
+from .text import (
+    BYTE_CODE,
+    Bytes,
+    Runs,
+    as_bytes,
+    find_words,
+    fingerprints,
+    mix,
+    powers,
+    runs,
+    slices,
+    windows,
+    within_texts,
+)
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -51,7 +64,7 @@ def _per_text(texts: Bytes, marked: np.ndarray) -> np.ndarray:
 
 def _first_seen(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each value: is it the first of its kind in its text, and is it the only one?"""
-    keys = mix(values + row.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+    keys = within_texts(values, row)
     order = np.argsort(keys, kind="stable")
     ordered = keys[order]
     opens = np.ones(len(keys), bool)
@@ -95,7 +108,7 @@ def features(texts: Bytes, found: Runs, words: np.ndarray) -> list[tuple[np.ndar
     """Hashed words, word pairs and character n-grams, each as (feature, text)."""
     shift = np.uint64(64 - FEATURE_BITS)
     pairs, first = windows(words, found.row, 2)
-    codes = _BYTE_CODE[texts.data]
+    codes = BYTE_CODE[texts.data]
     n = max(0, len(codes) - CHARACTERS + 1)
     grams = np.zeros(n, np.uint64)
     for k in range(CHARACTERS):

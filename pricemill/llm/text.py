@@ -8,7 +8,7 @@ compared by 64-bit fingerprints.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +17,8 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 
 _rng = np.random.default_rng(2024)
-_BYTE_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
-_BYTE_CODE[ord("A") : ord("Z") + 1] = _BYTE_CODE[ord("a") : ord("z") + 1]
+BYTE_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODE[ord("A") : ord("Z") + 1] = BYTE_CODE[ord("a") : ord("z") + 1]
 _EXACT_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
@@ -43,6 +43,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def within_texts(values: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Values that are equal only where both the given ones and their texts are."""
+    return mix(values + row.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+
+
 class Bytes(NamedTuple):
     """UTF-8 bytes of texts laid end to end; text ``i`` is ``data[at[i]:at[i + 1]]``."""
 
@@ -59,14 +64,16 @@ def as_bytes(texts: pa.Array) -> Bytes:
     return Bytes(data, at - at[0])
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of text, or one text."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds at most ``size`` bytes of text, or one text."""
     for batch in batches:
         ends = np.cumsum(np.diff(as_bytes(batch.column(column)).at))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 
@@ -104,7 +111,7 @@ def fingerprints(texts: Bytes, found: Runs, exact_case: bool = False) -> np.ndar
     size = found.end - found.start
     first = np.concatenate(([0], np.cumsum(size)[:-1]))
     offset = np.arange(int(size.sum())) - np.repeat(first, size)
-    values = (_EXACT_CODE if exact_case else _BYTE_CODE)[texts.data[np.repeat(found.start, size) + offset]]
+    values = (_EXACT_CODE if exact_case else BYTE_CODE)[texts.data[np.repeat(found.start, size) + offset]]
     return mix(np.add.reduceat(values * powers(int(size.max()))[offset], first) + size.astype(np.uint64))
 
 
