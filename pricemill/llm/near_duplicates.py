@@ -53,16 +53,21 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, class and signature of each text; of copies close together, one has a signature."""
     for batch in slices(batches):
         sets = shingle_sets(batch.column("text"), SHINGLE_WORDS)
-        signatures = np.array([minima(s) for s in sets], np.uint32).reshape(-1).view(np.int32)
-        every = np.arange(len(sets) + 1, dtype=np.int32) * (BANDS * ROWS)
+        classes = class_ids(sets)
+        first = np.unique(classes.to_numpy(), return_index=True)[1]
+        signed = [None] * len(sets)
+        for i in first:
+            if len(sets[i]):
+                signed[i] = minima(sets[i]).view(np.int32)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 pa.array([len(s) for s in sets], pa.int64()),
-                class_ids(sets),
-                pa.ListArray.from_arrays(pa.array(every), pa.array(signatures)),
+                classes,
+                pa.array(signed, pa.list_(pa.int32())),
             ],
             names=["doc_id", "n_shingles", "class_id", "signature"],
         )
@@ -91,43 +96,41 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _buckets(sketches: DataFrame) -> DataFrame:
-    """``band, class_id`` for each band of each class."""
+def _bands(sketches: DataFrame) -> DataFrame:
+    """``band, class_id`` for each band of each signature."""
     bands = [
         F.xxhash64(F.lit(i), *[F.col("signature")[i * ROWS + k] for k in range(ROWS)]) for i in range(BANDS)
     ]
-    return sketches.where("n_shingles > 0").select(F.explode(F.array(*bands)).alias("band"), "class_id").distinct()
+    return sketches.where("signature is not null").select(F.explode(F.array(*bands)).alias("band"), "class_id")
+
+
+def _several(rows: DataFrame, column: str) -> DataFrame:
+    """The bands whose rows differ in ``column``."""
+    ends = rows.groupBy("band").agg(F.min(column).alias("low"), F.max(column).alias("high"))
+    return ends.where("low != high").select("band")
 
 
 def _pairs(buckets: DataFrame, round_no: int) -> DataFrame:
     """Each class with one centre of each of its buckets; another centre every round."""
     order = F.col("class_id") if round_no == 0 else F.xxhash64("class_id", "band", F.lit(round_no))
-    centres = (
-        buckets.groupBy("band")
-        .agg(F.min(F.struct(order.alias("order"), "class_id")).alias("low"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("band", F.col("low.class_id").alias("centre"))
-    )
+    centres = buckets.groupBy("band").agg(F.min(F.struct(order.alias("order"), "class_id")).alias("low"))
     return (
-        buckets.join(centres, "band")
+        buckets.join(centres.select("band", F.col("low.class_id").alias("centre")), "band")
         .where("class_id != centre")
         .select(F.greatest("class_id", "centre").alias("a"), F.least("class_id", "centre").alias("b"))
         .distinct()
     )
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs that pass the signature check and then the check on full sets."""
-    one = sketches.groupBy("class_id").agg(F.first("signature").alias("signature"))
+def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs whose signatures agree often enough."""
     agreeing = F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda same: same))
-    likely = (
-        pairs.join(one.toDF("a", "sig_a"), "a")
-        .join(one.toDF("b", "sig_b"), "b")
+    return (
+        pairs.join(signatures.toDF("a", "sig_a"), "a")
+        .join(signatures.toDF("b", "sig_b"), "b")
         .where(agreeing >= MIN_AGREEING)
         .select("a", "b")
     )
-    full = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return full.mapInArrow(_confirm, "a long, b long")
 
 
 def _save(df: DataFrame, path: str) -> DataFrame:
@@ -152,7 +155,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         f"{work}/sketches",
     )
     classes = sketches.where("n_shingles > 0").groupBy("class_id").agg(F.min("doc_id").alias("first_id"))
-    buckets = _buckets(sketches)
+    # Most bands belong to one class alone and are not needed again.
+    bands = _bands(sketches)
+    buckets = _save(bands.join(_several(bands, "class_id"), "band").distinct(), f"{work}/buckets")
+    signatures = _save(
+        sketches.where("signature is not null")
+        .join(buckets.select("class_id").distinct(), "class_id", "left_semi")
+        .groupBy("class_id")
+        .agg(F.first("signature").alias("signature")),
+        f"{work}/signatures",
+    )
 
     # One text stands for each class that has a pair to confirm.  An id may be
     # repeated with other texts, so the class is taken from the text again.
@@ -172,13 +184,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             named = buckets.join(groups, "class_id", "left").withColumn(
                 "component", F.coalesce("component", "class_id")
             )
-            several = (
-                named.groupBy("band")
-                .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                .where("low != high")
-                .select("band")
-            )
-            open_buckets = named.join(several, "band").select("band", "class_id")
+            open_buckets = named.join(_several(named, "component"), "band").select("band", "class_id")
         pairs = _pairs(open_buckets, round_no)
         if groups is not None:
             sides = [
@@ -190,14 +196,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b"))
                 .select("a", "b")
             )
-        pairs = _save(pairs, f"{work}/pairs-{round_no}")
-        new = _save(_links(pairs, sketches, texts_of(pairs)), f"{work}/links-{round_no}")
-        if new.isEmpty():
+        likely = _save(_likely(pairs, signatures), f"{work}/likely-{round_no}")
+        texts = _save(texts_of(likely), f"{work}/texts-{round_no}")
+        full = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        new = _save(full.mapInArrow(_confirm, "a long, b long"), f"{work}/links-{round_no}")
+        if not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            groups = _save(
+                connected_components(links, "a", "b").toDF("class_id", "component"), f"{work}/groups-{round_no}"
+            )
+        elif round_no > 0:
             break
-        links = new if links is None else links.unionByName(new)
-        groups = _save(
-            connected_components(links, "a", "b").toDF("class_id", "component"), f"{work}/groups-{round_no}"
-        )
         round_no += 1
 
     if groups is None:
@@ -217,7 +226,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stand for their group, with all their columns.
 
-    Rows repeated under one ``doc_id`` come out once.
+    Rows repeated under one ``doc_id`` stay or go together.
     """
     kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
