@@ -36,6 +36,8 @@ BANDS, ROWS = 48, 5
 # At similarity 0.75 the share of agreeing minima lies below 0.55 less than
 # once in 10**10 pairs.
 MIN_AGREEING = int(0.55 * BANDS * ROWS)
+# How many ways to choose centres are tried at once after the first round.
+ORDERS = 6
 _CHUNK = 2048
 
 _rng = np.random.default_rng(7)
@@ -111,8 +113,13 @@ def _several(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _pairs(buckets: DataFrame, round_no: int) -> DataFrame:
-    """Each class with one centre of each of its buckets; another centre every round."""
-    order = F.col("class_id") if round_no == 0 else F.xxhash64("class_id", "band", F.lit(round_no))
+    """Each class with one centre of each of its buckets; other centres every round.
+
+    A large group shares most of its buckets.  Few different orders keep the
+    centres, and so the pairs, of such a group few.
+    """
+    turn = F.pmod("band", F.lit(ORDERS))
+    order = F.col("class_id") if round_no == 0 else F.xxhash64("class_id", turn, F.lit(round_no))
     centres = buckets.groupBy("band").agg(F.min(F.struct(order.alias("order"), "class_id")).alias("low"))
     return (
         buckets.join(centres.select("band", F.col("low.class_id").alias("centre")), "band")
