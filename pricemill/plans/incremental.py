@@ -1,25 +1,21 @@
 """Maintain the ticker-year range table as batches of bars arrive.
 
-Bars are applied in batches ordered by ``received_at``.  Each batch computes
-the ranges of the ticker-years it touches, merges them with the stored rows
-of those keys (lowest low, highest high) and publishes the merged rows as
-partition ``year=Y/batch_id=N`` of an upsert log; the current table is the newest
-row per key.  Merging by min and max is idempotent, and a batch's partition
-is replaced whole if it is written again, so a run that stops can simply be
-started again: batches already published are skipped, the rest applied.
+Each batch adds the ranges of its own bars as partition ``year=Y/batch_id=N``.
+The current table is the lowest low and highest high per ticker and year.  That
+holds for any order of batches, and for a batch that is applied twice or in part.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.aggregates import agg_yearly_range
-from ..streaming.common import BATCH_COL, published_batch_ids, read_upserts, write_batch
-
-KEYS = ["ticker", "year"]
+from ..streaming.bars import RANGES
+from ..streaming.common import read_batches, write_batch
+from .arrivals import apply_arrivals
 
 
 def batch_cuts(bars: DataFrame, batches: int) -> list[dt.datetime]:
@@ -34,47 +30,23 @@ def batch_cuts(bars: DataFrame, batches: int) -> list[dt.datetime]:
     return sorted({dt.datetime.fromtimestamp(s / 1e6, dt.timezone.utc) for s in secs})
 
 
-def _published_batches(spark: SparkSession, state_path: str) -> set[int]:
-    return published_batch_ids(spark, state_path)
-
-
 def current_ranges(spark: SparkSession, state_path: str) -> DataFrame:
-    return read_upserts(spark, state_path, KEYS).select("ticker", "year", "low", "high", "difference")
-
+    """The lowest low and highest high of each ticker-year over all batches."""
+    return (
+        read_batches(spark, state_path, RANGES)
+        .groupBy("ticker", "year")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .withColumn("difference", F.col("high") - F.col("low"))
+    )
 
-def apply_batch(spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int) -> None:
-    """Merge one batch of bars into the stored range table.
 
-    Only stored rows of the ticker-years the batch touches are read: the log
-    is partitioned by year, and the year is part of the join, so untouched
-    years are pruned before any data is scanned.
-    """
-    changed = agg_yearly_range(batch)
-    if _published_batches(spark, state_path):
-        stored = spark.read.parquet(state_path).join(changed.select(*KEYS), KEYS, "left_semi")
-        newest = stored.withColumn(
-            "_rn", F.row_number().over(Window.partitionBy(*KEYS).orderBy(F.col(BATCH_COL).desc()))
-        ).where("_rn = 1").select(*KEYS, F.col("low").alias("old_low"), F.col("high").alias("old_high"))
-        changed = (
-            changed.join(newest, KEYS, "left")
-            .select(*KEYS, F.least("low", "old_low").alias("low"), F.greatest("high", "old_high").alias("high"))
-            .withColumn("difference", F.col("high") - F.col("low"))
-        )
-    write_batch(changed.select("ticker", "year", "low", "high", "difference"), state_path, batch_id, partition_by=("year",))
+def apply_batch(batch: DataFrame, state_path: str, batch_id: int) -> None:
+    """Add one batch's ranges to the stored table, without reading it."""
+    write_batch(agg_yearly_range(batch), state_path, batch_id, partition_by=("year",))
 
 
 def incremental_yearly_ranges(spark: SparkSession, bars: DataFrame, state_path: str, cuts: list[dt.datetime]) -> DataFrame:
-    """Apply ``bars`` batch by batch (split at ``cuts`` of ``received_at``) and
-    return the resulting range table.  Batches already in the table are skipped."""
-    bounds = [None, *sorted(cuts), None]
-    done = _published_batches(spark, state_path)
-    for batch_id, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
-        if batch_id in done:
-            continue
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("received_at") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("received_at") < F.lit(hi))
-        apply_batch(spark, bars.where(cond), state_path, batch_id)
+    """Apply the bars that the table does not cover yet, split at ``cuts`` of
+    ``received_at``, and return the resulting range table."""
+    apply_arrivals(spark, bars, state_path, cuts, lambda batch, batch_id: apply_batch(batch, state_path, batch_id))
     return current_ranges(spark, state_path)

@@ -1,14 +1,10 @@
 """Merge arriving daily bars into a stored table of one current bar per key.
 
-The table is an upsert log partitioned by trading period (month or year)
-and batch: each applied batch writes, for the keys it touches, the winning
-version into ``trade_period=P/batch_id=N``; the current table is the newest
-row of every key.  A batch's rows are first reduced to
-one version per key, then compared with the stored version of the same keys,
-and the greater (latest ``received_at``, then greatest ``feed_file``) is
-written.  So any split of the bars by ``received_at``, applied in any order,
-ends in the same table; re-applying a batch writes the versions already
-stored; a stopped run restarts by skipping the batches it published.
+The table is a log partitioned by trading period (month or year) and batch.
+Each batch adds its latest version of every key, without reading the table.  The
+current bar of a key is its version with the latest ``received_at``, then the
+greatest ``feed_file``, over all batches.  So any split of the bars, applied in
+any order, in part or twice, ends in the same table.
 """
 
 from __future__ import annotations
@@ -20,23 +16,20 @@ from pyspark.sql import functions as F
 
 from ..operators.bars import latest_bars
 from ..schema import DAILY_BARS_COLUMNS
-from ..streaming.common import published_batch_ids, read_upserts, write_batch
+from ..streaming.bars import BARS
+from ..streaming.common import read_batches, write_batch
+from .arrivals import apply_arrivals, finished_batches, record_batch
 
-KEYS = ["ticker", "trade_date"]
 PERIOD = "trade_period"
 PERIODS = ("month", "year")
 
 
-def published_batches(spark: SparkSession, state_path: str) -> set[int]:
-    return published_batch_ids(spark, state_path)
-
-
 def current_bars(spark: SparkSession, state_path: str) -> DataFrame:
-    return read_upserts(spark, state_path, KEYS).select(*DAILY_BARS_COLUMNS)
+    return latest_bars(read_batches(spark, state_path, BARS).select(*DAILY_BARS_COLUMNS))
 
 
-def merge_bars(spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int, period: str = "month") -> None:
-    """Merge one batch into the stored table as partition ``batch_id``.
+def merge_bars(batch: DataFrame, state_path: str, batch_id: int, period: str = "month") -> None:
+    """Add one batch to the stored table as partition ``batch_id``.
 
     ``period`` (``month`` or ``year``) sets the storage partitions: a table of
     many terabytes wants months, a small one years, so files stay large.
@@ -44,36 +37,29 @@ def merge_bars(spark: SparkSession, batch: DataFrame, state_path: str, batch_id:
     if period not in PERIODS:
         raise ValueError(f"period must be one of {PERIODS}, got {period!r}")
     incoming = latest_bars(batch.select(*DAILY_BARS_COLUMNS)).withColumn(PERIOD, F.trunc("trade_date", period))
-    if published_batches(spark, state_path):
-        # Every stored version of the touched keys competes with the new rows;
-        # the greatest version wins, whatever order the batches came in.  The
-        # period is part of the join, so only the periods this batch touches
-        # are read from the stored table (dynamic partition pruning).
-        stored = spark.read.parquet(state_path).select(*DAILY_BARS_COLUMNS, PERIOD)
-        touched = stored.join(incoming.select(*KEYS, PERIOD), [*KEYS, PERIOD], "left_semi")
-        incoming = latest_bars(incoming.unionByName(touched))
     # Range-partition on (period, ticker) so each task writes to few period folders.
-    laid_out = incoming.repartitionByRange(PERIOD, "ticker")
-    write_batch(laid_out, state_path, batch_id, partition_by=(PERIOD,))
+    write_batch(incoming.repartitionByRange(PERIOD, "ticker"), state_path, batch_id, partition_by=(PERIOD,))
 
 
 def upsert_in_batches(
     spark: SparkSession, bars: DataFrame, state_path: str, cuts: list[dt.datetime],
     order: list[int] | None = None, period: str = "month",
 ) -> DataFrame:
-    """Split ``bars`` at ``cuts`` of ``received_at`` and merge the batches in
-    ``order`` (arrival order by default); return the current table."""
-    bounds = [None, *sorted(cuts), None]
-    spans = list(zip(bounds[:-1], bounds[1:]))
-    done = published_batches(spark, state_path)
-    for batch_id in order or range(len(spans)):
-        if batch_id in done:
-            continue
-        lo, hi = spans[batch_id]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("received_at") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("received_at") < F.lit(hi))
-        merge_bars(spark, bars.where(cond), state_path, batch_id, period)
+    """Split the bars that the table does not cover yet at ``cuts`` of
+    ``received_at``, merge the parts in ``order`` (arrival order by default), and
+    return the current table."""
+    apply_arrivals(
+        spark, bars, state_path, cuts, lambda batch, batch_id: merge_bars(batch, state_path, batch_id, period), order
+    )
     return current_bars(spark, state_path)
+
+
+def compact_bars(spark: SparkSession, state_path: str, new_path: str, period: str = "month") -> None:
+    """Write the current bars as the single batch of a new table at ``new_path``.
+
+    It covers the same arrivals.  Readers switch to it, and the old table stays
+    until its owner removes it.
+    """
+    merge_bars(current_bars(spark, state_path), new_path, 0, period)
+    for batch_id, span in finished_batches(spark, state_path).items():
+        record_batch(spark, new_path, batch_id, span)

@@ -5,26 +5,30 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import finite_or_null, is_finite
 from ..operators.aggregates import check_op, pooled_high, pooled_low
-from ..operators.bars import between_dates, check_field
+from ..operators.bars import between_dates, check_field, latest_bars
 from ..operators.ranking import top1_per_year
-from ..schema import DAILY_BARS_COLUMNS
+from ..schema import DAILY_BARS_COLUMNS, DAILY_BARS_SCHEMA
 from .common import (
     BATCH_COL,
     batch_writer,
-    published_batch_ids,
     read_batches,
     read_latest_batch,
+    read_log,
     read_upserts,
     run_available,
     start_available,
     write_batch,
 )
 
+BARS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DAILY_BARS_SCHEMA)
+RANGES = "ticker string, year int, low double, high double, difference double"
+MICROS_PER_DAY = 86_400_000_000
+
 _AGG = {"avg": F.avg, "min": F.min, "max": F.max}
 
 
@@ -48,7 +52,7 @@ def stream_interval_aggregate(
 
 
 def read_interval_aggregate(spark: SparkSession, output_path: str) -> DataFrame:
-    return read_upserts(spark, output_path, ["ticker"]).select("ticker", "value")
+    return read_upserts(spark, output_path, ["ticker"], "ticker string, value double").select("ticker", "value")
 
 
 def _stream_ranges(bars: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def stream_yearly_ranges(bars: DataFrame, output_path: str, checkpoint: str) ->
 
 
 def read_yearly_ranges(spark: SparkSession, output_path: str) -> DataFrame:
-    return read_upserts(spark, output_path, ["ticker", "year"]).select(
+    return read_upserts(spark, output_path, ["ticker", "year"], RANGES).select(
         "ticker", "year", "low", "high", "difference"
     )
 
@@ -88,15 +92,13 @@ def stream_yearly_winners(bars: DataFrame, output_path: str, ranges_path: str, c
         changed = changed.persist()
         write_batch(changed, ranges_path, batch_id, partition_by=("year",))
         years = changed.select("year").distinct()
-        touched = spark_of(changed).read.parquet(ranges_path).join(years, "year", "left_semi")
+        touched = read_log(spark_of(changed), ranges_path, RANGES).join(years, "year", "left_semi")
         latest = touched.withColumn(
             "_rn", F.row_number().over(Window.partitionBy("ticker", "year").orderBy(F.col(BATCH_COL).desc()))
         ).where("_rn = 1").drop("_rn", BATCH_COL)
         fresh = top1_per_year(latest)
-        previous_ids = published_batch_ids(spark_of(changed), output_path) - {batch_id}
-        if previous_ids:
-            before = read_latest_batch(spark_of(changed), output_path, below=batch_id)
-            fresh = before.join(years, "year", "left_anti").unionByName(fresh)
+        before = read_latest_batch(spark_of(changed), output_path, RANGES, below=batch_id)
+        fresh = before.join(years, "year", "left_anti").unionByName(fresh.select(*before.columns))
         write_batch(fresh.select("year", "ticker", "low", "high", "difference"), output_path, batch_id)
         changed.unpersist()
 
@@ -108,45 +110,33 @@ def spark_of(df: DataFrame) -> SparkSession:
 
 
 def read_yearly_winners(spark: SparkSession, output_path: str) -> DataFrame:
-    return read_latest_batch(spark, output_path).select("year", "ticker", "low", "high", "difference")
-
-
-def _version_order(columns: list[str]) -> Column:
-    """Struct ordered like :func:`pricemill.operators.bars.latest_bars` ranks versions."""
-    rest = [c for c in columns if c not in ("ticker", "trade_date", "received_at", "feed_file")]
-    return F.struct("received_at", "feed_file", *rest)
+    return read_latest_batch(spark, output_path, RANGES).select("year", "ticker", "low", "high", "difference")
 
 
 def stream_upsert_daily_bars(bars: DataFrame, output_path: str, checkpoint: str) -> None:
     """Merge streamed bars into one current bar per ticker and day.
 
-    State keeps the greatest version per key (``received_at``, then
-    ``feed_file``); each batch publishes only the keys whose winner changed,
-    so the result is the same for any arrival order and batch split.
+    Each batch is reduced to one version per key and appended; the winner over
+    all batches is picked on read.  No state is kept, and the result is the
+    same for any arrival order and batch split.
     """
-    latest = (
-        bars.select(*DAILY_BARS_COLUMNS)
-        .groupBy("ticker", "trade_date")
-        .agg(F.max(_version_order(DAILY_BARS_COLUMNS)).alias("v"))
-        .select("ticker", "trade_date", "v.*")
-    )
-    run_available(start_available(latest, checkpoint, batch_writer(output_path)))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(latest_bars(batch.select(*DAILY_BARS_COLUMNS)), output_path, batch_id)
+
+    run_available(start_available(bars, checkpoint, append, output_mode="append"))
 
 
 def read_upserted_bars(spark: SparkSession, output_path: str) -> DataFrame:
-    return read_upserts(spark, output_path, ["ticker", "trade_date"]).select(*DAILY_BARS_COLUMNS)
+    return latest_bars(read_batches(spark, output_path, BARS).select(*DAILY_BARS_COLUMNS))
 
 
 def _with_week(bars: DataFrame, lateness_days: int) -> DataFrame:
-    """Week start (Monday), the instant the week closes for late arrivals, and
-    whether the bar is late.  Instants are epoch-based, so the session time
-    zone does not move them."""
+    """Week start (Monday), and whether the bar came after its week closed.
+    Instants are epoch-based, so the session time zone does not move them."""
     week = F.date_trunc("week", F.col("trade_date")).cast("date")
-    close_secs = (F.unix_date(week) + 7 + lateness_days).cast("long") * 86400
-    return (
-        bars.withColumn("week", week)
-        .withColumn("close_at", F.timestamp_seconds(close_secs))
-        .withColumn("late", F.unix_seconds("received_at") > close_secs)
+    close_day = F.unix_date(week) + 7 + lateness_days
+    return bars.withColumn("week", week).withColumn(
+        "late", F.coalesce(F.unix_micros("received_at") > close_day.cast("long") * MICROS_PER_DAY, F.lit(False))
     )
 
 
@@ -162,34 +152,40 @@ def stream_weekly_volume(
     """Weekly volume and bar count per ticker, with late bars sent to a side table.
 
     A bar is late when it arrives after its week's end plus ``lateness_days``.
-    Counted bars feed an update-mode aggregate keyed by the week's closing
-    instant with a watermark of one week plus the lateness: once bars from a
-    week that far ahead have arrived, an earlier week can no longer change
-    and its state is dropped.  Late bars are appended to ``late_path`` by a
-    second query with its own checkpoint.
+    Each batch publishes its own counts and sums, which add up on read.  So bars
+    may come in any order, and no state is kept.
     """
     check_lateness(lateness_days)
-    weekly = _with_week(bars, lateness_days)
-    counted = (
-        weekly.where(~F.col("late"))
-        .withWatermark("close_at", f"{7 + lateness_days} days")
-        .groupBy("ticker", "week", "close_at")
-        .agg(F.count("*").alias("bars"), F.sum(finite_or_null("volume")).alias("volume"))
-        .select("ticker", "week", "bars", "volume")
-    )
-    late = weekly.where(F.col("late")).select(
-        "ticker", "trade_date", "feed_file", "received_at",
-        (F.floor(F.unix_seconds("received_at") / 86400) - F.unix_date("trade_date")).cast("int").alias("delay_days"),
-    )
-    q1 = start_available(counted, f"{checkpoint}/weekly", batch_writer(output_path))
-    q2 = start_available(late, f"{checkpoint}/late", batch_writer(late_path), output_mode="append")
-    run_available(q1)
-    run_available(q2)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        weekly = _with_week(batch, lateness_days)
+        counted = (
+            weekly.where(~F.col("late"))
+            .groupBy("ticker", "week")
+            .agg(F.count("*").alias("bars"), F.sum(finite_or_null("volume")).alias("volume"))
+        )
+        delay = F.floor(F.unix_seconds("received_at") / 86400) - F.unix_date("trade_date")
+        late = weekly.where(F.col("late")).select(
+            "ticker", "trade_date", "feed_file", "received_at", delay.cast("int").alias("delay_days")
+        )
+        write_batch(counted, output_path, batch_id)
+        write_batch(late, late_path, batch_id)
+
+    run_available(start_available(bars, checkpoint, publish, output_mode="append"))
 
 
 def read_weekly_volume(spark: SparkSession, output_path: str) -> DataFrame:
-    return read_upserts(spark, output_path, ["ticker", "week"]).select("ticker", "week", "bars", "volume")
+    parts = read_batches(spark, output_path, "ticker string, week date, bars long, volume double")
+    return parts.groupBy("ticker", "week").agg(F.sum("bars").alias("bars"), F.sum("volume").alias("volume"))
+
+
+def closed_weeks(weekly: DataFrame, lateness_days: int, now: dt.datetime) -> DataFrame:
+    """The weeks that can no longer change, because a bar arriving at ``now`` would be late."""
+    closes = (F.unix_date("week") + 7 + check_lateness(lateness_days)).cast("long") * MICROS_PER_DAY
+    return weekly.where(closes < F.unix_micros(F.lit(now)))
 
 
 def read_late_bars(spark: SparkSession, late_path: str) -> DataFrame:
-    return read_batches(spark, late_path).select("ticker", "trade_date", "feed_file", "received_at", "delay_days")
+    return read_batches(
+        spark, late_path, "ticker string, trade_date date, feed_file string, received_at timestamp, delay_days int"
+    )

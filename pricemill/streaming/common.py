@@ -57,49 +57,36 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Every row of a batch-keyed table with its ``batch_id``.  A table that no
+    batch has written to yet is empty."""
+    full = ", ".join(filter(None, (schema, f"{BATCH_COL} long")))
+    if not _is_directory(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every row written by :func:`write_batch`, without the batch column."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).drop(BATCH_COL)
+    return read_log(spark, path, schema).drop(BATCH_COL)
 
 
 def published_batch_ids(spark: SparkSession, path: str) -> set[int]:
-    """Batch ids present in a batch-keyed table, from its file listing (no scan)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:
-        return set()
-    ids = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith(f"{BATCH_COL}="):
-                ids.add(int(part.split("=", 1)[1]))
-    return ids
-
-
-def read_upserts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest published row of every key from a batch-keyed upsert log."""
-    df = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", BATCH_COL)
+    """Batch ids present in a batch-keyed table (their folder names, no data)."""
+    return {row[0] for row in read_log(spark, path, "").select(BATCH_COL).distinct().collect()}
 
 
-def compact_upserts(spark: SparkSession, path: str, keys: list[str], new_path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write the current row of every key of an upsert log as the single batch
-    of a new log at ``new_path``; readers switch to it, and the old log stays
-    untouched until its owner removes it."""
-    write_batch(read_upserts(spark, path, keys), new_path, 0, partition_by)
+def read_upserts(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest published row of every key from a batch-keyed upsert log."""
+    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
+    return read_log(spark, path, schema).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", BATCH_COL)
 
 
-def read_latest_batch(spark: SparkSession, path: str, below: int | None = None) -> DataFrame:
+def read_latest_batch(spark: SparkSession, path: str, schema: str, below: int | None = None) -> DataFrame:
     """The rows of the newest batch (optionally the newest before ``below``) of
-    a log that republishes a whole table; the batch is found from the file
-    listing, so only its folder is read."""
-    ids = published_batch_ids(spark, path)
-    if below is not None:
-        ids = {i for i in ids if i < below}
-    newest = max(ids)
-    return spark.read.parquet(path).where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
+    a log that republishes a whole table."""
+    ids = {i for i in published_batch_ids(spark, path) if below is None or i < below}
+    return read_log(spark, path, schema).where(F.col(BATCH_COL) == max(ids, default=-1)).drop(BATCH_COL)
 
 
 def start_available(df: DataFrame, checkpoint: str, sink, output_mode: str = "update") -> StreamingQuery:

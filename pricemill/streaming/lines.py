@@ -45,5 +45,5 @@ def stream_word_count(lines: DataFrame, stop_list: DataFrame, case_sensitive: bo
 
 
 def read_word_count(spark: SparkSession, output_path: str) -> DataFrame:
-    return read_upserts(spark, output_path, ["word"]).select("word", "count")
+    return read_upserts(spark, output_path, ["word"], "word string, count long").select("word", "count")
 

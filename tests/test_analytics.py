@@ -217,6 +217,6 @@ def test_incremental_ranges_resume_and_replay(spark, scratch):
     got = INC.incremental_yearly_ranges(spark, bars, state, cuts)
     assert as_multiset(map(tuple, got.collect())) == as_multiset(map(tuple, A.agg_yearly_range(bars).collect()))
     for batch in range(3):  # re-applying a batch changes nothing
-        INC.apply_batch(spark, bars.where(F.col("received_at") < F.lit(cuts[0])), state, 100 + batch)
+        INC.apply_batch(bars.where(F.col("received_at") < F.lit(cuts[0])), state, 100 + batch)
     again = INC.current_ranges(spark, state)
     assert as_multiset(map(tuple, again.collect())) == as_multiset(map(tuple, A.agg_yearly_range(bars).collect()))

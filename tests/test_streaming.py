@@ -1,6 +1,8 @@
 """Streams fed in several arrivals, restarted from their checkpoints between
 arrivals, end equal to the batch queries; a rerun with nothing new changes nothing."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -86,12 +88,36 @@ def test_stream_weekly_volume_and_late_bars(spark, scratch, bars):
     counted = weekly.agg(F.sum("bars")).first()[0]
     assert counted + late.count() == bars.count()
     week = F.date_trunc("week", "trade_date").cast("date")
-    cutoff = (F.unix_date(week) + 14).cast("long") * 86400
-    want_late = bars.where(F.unix_seconds("received_at") > cutoff).count()
+    cutoff = (F.unix_date(week) + 14).cast("long") * 86_400_000_000
+    want_late = bars.where(F.unix_micros("received_at") > cutoff).count()
     assert late.count() == want_late
     assert late.where(F.col("delay_days") < 7).count() == 0
 
 
+def test_weekly_volume_counts_every_bar_in_any_order(spark, scratch, bars):
+    run_in_arrivals(spark, scratch, bars, DAILY_BARS_SCHEMA, F.col("trade_date").desc(),
+                    lambda s: SB.stream_weekly_volume(s, 7, f"{scratch}/w", f"{scratch}/late", f"{scratch}/cp"))
+    weekly = SB.read_weekly_volume(spark, f"{scratch}/w")
+    assert weekly.agg(F.sum("bars")).first()[0] + SB.read_late_bars(spark, f"{scratch}/late").count() == bars.count()
+    week = weekly.agg(F.max("week")).first()[0]
+    one = weekly.where(F.col("week") == F.lit(week))
+    closing = dt.datetime.combine(week, dt.time(), dt.timezone.utc) + dt.timedelta(days=14)
+    assert SB.closed_weeks(one, 7, closing).count() == 0
+    assert SB.closed_weeks(one, 7, closing + dt.timedelta(microseconds=1)).count() == one.count() > 0
+
+
+def test_streams_without_a_result_read_as_empty(spark, scratch, bars):
+    one = bars.where("received_at < trade_date + interval 2 days").limit(1)
+    one.withColumns({"high": F.lit(float("nan")), "low": F.lit(None).cast("double")}).write.parquet(f"{scratch}/in")
+    stream = lambda: stream_parquet(spark, f"{scratch}/in", DAILY_BARS_SCHEMA)
+    SB.stream_interval_aggregate(stream(), "1/1/2010", "1/1/2000", "avg", "close", f"{scratch}/a", f"{scratch}/c1")
+    assert SB.read_interval_aggregate(spark, f"{scratch}/a").count() == 0
+    SB.stream_weekly_volume(stream(), 7, f"{scratch}/w", f"{scratch}/late", f"{scratch}/c2")
+    assert SB.read_late_bars(spark, f"{scratch}/late").count() == 0
+    SB.stream_yearly_winners(stream(), f"{scratch}/win", f"{scratch}/ranges", f"{scratch}/c3")
+    assert SB.read_yearly_winners(spark, f"{scratch}/win").count() == 0
+
+
 def test_stream_word_count(spark, scratch):
     lines = T.corpus_lines(spark, table_folder("sf0.001"))
     stop = W.normalize_stop_list(T.stop_words(spark, table_folder("sf0.001")))

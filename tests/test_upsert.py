@@ -3,6 +3,7 @@ and re-applying a batch changes nothing."""
 
 from pyspark.sql import functions as F
 
+from pricemill.operators.aggregates import agg_yearly_range
 from pricemill.operators.bars import latest_bars
 from pricemill.plans import incremental as INC
 from pricemill.plans import upsert as U
@@ -20,7 +21,7 @@ def test_upsert_any_order_and_replay(spark, scratch):
     assert as_multiset(map(tuple, forward.collect())) == want
     shuffled = U.upsert_in_batches(spark, bars, f"{scratch}/b", cuts, order=[2, 0, 3, 1], period="year")
     assert as_multiset(map(tuple, shuffled.collect())) == want
-    U.merge_bars(spark, bars.where(F.col("received_at") < F.lit(cuts[0])), f"{scratch}/b", 9, period="year")
+    U.merge_bars(bars.where(F.col("received_at") < F.lit(cuts[0])), f"{scratch}/b", 9, period="year")
     assert as_multiset(map(tuple, U.current_bars(spark, f"{scratch}/b").collect())) == want
 
 
@@ -28,19 +29,49 @@ def test_upsert_resumes_after_a_stop(spark, scratch):
     bars = T.daily_bars(spark, table_folder("sf0.001"))
     cuts = INC.batch_cuts(bars, 3)
     U.upsert_in_batches(spark, bars, f"{scratch}/s", cuts, order=[0])
-    assert U.published_batches(spark, f"{scratch}/s") == {0}
+    assert set(U.finished_batches(spark, f"{scratch}/s")) == {0}
     done = U.upsert_in_batches(spark, bars, f"{scratch}/s", cuts)
-    assert U.published_batches(spark, f"{scratch}/s") == {0, 1, 2}
+    assert set(U.finished_batches(spark, f"{scratch}/s")) == {0, 1, 2}
     assert as_multiset(map(tuple, done.collect())) == as_multiset(map(tuple, latest_bars(bars).collect()))
 
 
 def test_compacted_log_reads_the_same(spark, scratch):
-    from pricemill.streaming.common import compact_upserts
-
     bars = T.daily_bars(spark, table_folder("sf0.001"))
     cuts = INC.batch_cuts(bars, 3)
     before = U.upsert_in_batches(spark, bars, f"{scratch}/log", cuts, period="year")
-    compact_upserts(spark, f"{scratch}/log", U.KEYS, f"{scratch}/compact", partition_by=(U.PERIOD,))
-    assert U.published_batches(spark, f"{scratch}/compact") == {0}
+    U.compact_bars(spark, f"{scratch}/log", f"{scratch}/compact", period="year")
+    assert U.finished_batches(spark, f"{scratch}/compact") == U.finished_batches(spark, f"{scratch}/log")
     after = U.current_bars(spark, f"{scratch}/compact")
     assert as_multiset(map(tuple, after.collect())) == as_multiset(map(tuple, before.collect()))
+
+
+def test_bars_that_arrive_after_a_full_run_are_merged(spark, scratch):
+    bars = T.daily_bars(spark, table_folder("sf0.001"))
+    cut = INC.batch_cuts(bars, 2)[0]
+    early = bars.where(F.col("received_at") < F.lit(cut))
+    U.upsert_in_batches(spark, early, f"{scratch}/bars", [], period="year")
+    INC.incremental_yearly_ranges(spark, early, f"{scratch}/ranges", [])
+    current = U.upsert_in_batches(spark, bars, f"{scratch}/bars", [], period="year")
+    assert as_multiset(map(tuple, current.collect())) == as_multiset(map(tuple, latest_bars(bars).collect()))
+    ranges = INC.incremental_yearly_ranges(spark, bars, f"{scratch}/ranges", [])
+    assert as_multiset(map(tuple, ranges.collect())) == as_multiset(map(tuple, agg_yearly_range(bars).collect()))
+
+
+def test_a_half_written_batch_is_applied_again(spark, scratch):
+    bars = T.daily_bars(spark, table_folder("sf0.001"))
+    # Rows of one year only, and no record that the batch is finished.
+    INC.apply_batch(bars.where("year(trade_date) = 2001"), f"{scratch}/ranges", 0)
+    U.merge_bars(bars.where("year(trade_date) = 2001"), f"{scratch}/bars", 0, period="year")
+    ranges = INC.incremental_yearly_ranges(spark, bars, f"{scratch}/ranges", [])
+    assert as_multiset(map(tuple, ranges.collect())) == as_multiset(map(tuple, agg_yearly_range(bars).collect()))
+    current = U.upsert_in_batches(spark, bars, f"{scratch}/bars", [], period="year")
+    assert as_multiset(map(tuple, current.collect())) == as_multiset(map(tuple, latest_bars(bars).collect()))
+
+
+def test_the_latest_version_wins_under_a_lower_batch_number(spark, scratch):
+    bars = T.daily_bars(spark, table_folder("sf0.001"))
+    cut = F.lit(INC.batch_cuts(bars, 2)[0])
+    U.merge_bars(bars.where(F.col("received_at") < cut), f"{scratch}/bars", 5, period="year")
+    U.merge_bars(bars.where(F.col("received_at") >= cut), f"{scratch}/bars", 1, period="year")
+    current = U.current_bars(spark, f"{scratch}/bars")
+    assert as_multiset(map(tuple, current.collect())) == as_multiset(map(tuple, latest_bars(bars).collect()))
