@@ -81,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             words = StopWordsRemover.loadDefaultStopWords("english")
             stop = spark.createDataFrame([(w,) for w in words], "word string")
-        lines = scan_text_paths(spark, args.inputs, with_path=True)
+        lines = scan_text_paths(spark, ",".join(args.inputs), with_path=True)
         P.word_count_report(lines, normalize_stop_list(stop), args.case_sensitive, args.shards, args.output, args.overwrite)
     return 0
 

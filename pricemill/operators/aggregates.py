@@ -170,7 +170,10 @@ def monthly_bars(bars: DataFrame) -> DataFrame:
     ``days`` the number of bars.  After :func:`latest_bars` each day appears
     once per ticker, so the earliest and latest bars are unique.
     """
-    current = latest_bars(bars)
+    needed = bars.select(
+        "ticker", "trade_date", "open", "high", "low", "close", "volume", "feed_file", "received_at"
+    )
+    current = latest_bars(needed)
     fopen, fclose = finite_or_null("open"), finite_or_null("close")
     return (
         current.groupBy("ticker", F.trunc("trade_date", "month").alias("month"))

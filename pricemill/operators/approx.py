@@ -62,17 +62,23 @@ SAMPLE_COLUMNS = ["ticker", "trade_date", "close", "feed_file", "received_at"]
 _UNIT = float(2**53)
 
 
-def _row_draws(df: DataFrame, seed: int):
-    """A uniform draw in [0, 1) per stored row, from a hash of the row's file
-    and its index in that file, or None when ``df`` is not a file scan."""
+def _row_draws(df: DataFrame, seed: int) -> DataFrame:
+    """``df`` with ``_draw``, a uniform number in [0, 1) for each row.
+
+    A stored row is named by its index and its file, from the first partition
+    folder on, so a copied table gives the same draws.  Other rows are named by
+    their values."""
     try:
-        located = df.select(
-            "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        named = df.select(
+            "*",
+            F.regexp_extract(F.col("_metadata.file_path"), r"((?:[^/=]+=[^/]*/)*[^/]*)$", 1).alias("_file"),
+            F.col("_metadata.row_index").alias("_row"),
         )
+        names = ["_file", "_row"]
     except AnalysisException:
-        return None
-    draw = F.pmod(F.xxhash64("_file", "_row", F.lit(int(seed))), F.lit(2**53)) / F.lit(_UNIT)
-    return located.withColumn("_draw", draw)
+        named, names = df, df.columns
+    draw = F.pmod(F.xxhash64(*names, F.lit(int(seed))), F.lit(2**53)) / F.lit(_UNIT)
+    return named.withColumn("_draw", draw)
 
 
 def sample_daily_bars(bars: DataFrame, fraction: float, seed: int) -> DataFrame:
@@ -81,16 +87,13 @@ def sample_daily_bars(bars: DataFrame, fraction: float, seed: int) -> DataFrame:
     On a Parquet table each stored row gets its own draw from a hash of its
     file, its row index in the file and ``seed``, so the sample depends only on
     the stored rows, not on how they are split into tasks; repeated rows are
-    drawn separately.  Other inputs use Spark's per-partition Bernoulli sampler.
+    drawn separately.  In other inputs, repeated rows share one draw.
     """
     if isinstance(fraction, bool) or not isinstance(fraction, (int, float)) or not (0 < fraction <= 1):
         raise ValueError(f"fraction must be in (0, 1], got {fraction!r}")
     if fraction >= 1:
         return bars.select(*SAMPLE_COLUMNS)
-    drawn = _row_draws(bars, seed)
-    if drawn is None:
-        return bars.select(*SAMPLE_COLUMNS).sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
-    return drawn.where(F.col("_draw") < F.lit(float(fraction))).select(*SAMPLE_COLUMNS)
+    return _row_draws(bars, seed).where(F.col("_draw") < F.lit(float(fraction))).select(*SAMPLE_COLUMNS)
 
 
 __all__ = [

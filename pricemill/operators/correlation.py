@@ -37,7 +37,7 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     The window runs per ticker over its current bars: at most one row per
     ticker and trading day, whatever the raw row count.
     """
-    current = latest_bars(bars).select("ticker", "trade_date", "close")
+    current = latest_bars(bars.select("ticker", "trade_date", "received_at", "feed_file", "close"))
     prev = F.lag("close").over(Window.partitionBy("ticker").orderBy("trade_date"))
     ok = is_finite("close") & (F.col("close") > 0)
     r = current.select(

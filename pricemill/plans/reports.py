@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,22 +32,16 @@ def _mdy_text(value: str, name: str) -> dt.date:
     return parse_bound(value)
 
 
-def _split_lines(lines: DataFrame, quarantine_path: str | None, overwrite: bool) -> tuple[DataFrame, DataFrame | None]:
+def _split_lines(lines: DataFrame, quarantine_path: str | None, overwrite: bool) -> DataFrame:
     """Valid typed bars; malformed lines with their reason go to the quarantine.
 
-    When a quarantine is written the parsed lines are persisted (memory, then
-    local disk) so the lines are parsed once for both outputs; lost blocks are
-    recomputed from the scan.  Returns the bars and the frame to unpersist.
-    """
+    The lines are read once for the quarantine and once for the result.  Each
+    read parses only the fields it needs, and no copy of the input is held."""
     classified = classify_lines(lines)
-    held = None
     if quarantine_path is not None:
-        held = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        held.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
-            save_mode(overwrite)
-        ).parquet(quarantine_path)
-        classified = held
-    return classified.where(F.col("reason").isNull()).select(*TYPED_COLUMNS), held
+        bad = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        bad.write.mode(save_mode(overwrite)).parquet(quarantine_path)
+    return classified.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
 def interval_aggregate_report(
@@ -61,11 +54,9 @@ def interval_aggregate_report(
     check_op(op)
     check_field(field)
     save_mode(overwrite)
-    bars, held = _split_lines(lines, quarantine_path, overwrite)
+    bars = _split_lines(lines, quarantine_path, overwrite)
     result = interval_aggregate(bars, lo, hi, op, field)
     sink_sorted_key_value_tsv(result, output_path, overwrite=overwrite)
-    if held is not None:
-        held.unpersist()
     return result
 
 
@@ -79,10 +70,8 @@ def yearly_fluctuation_report(
     computed from the whole staged folder, then written as report lines.
     """
     save_mode(overwrite)
-    bars, held = _split_lines(lines, quarantine_path, overwrite)
+    bars = _split_lines(lines, quarantine_path, overwrite)
     stage_yearly_ranges(agg_yearly_range(bars), stage_path, overwrite)
-    if held is not None:
-        held.unpersist()
     spark = lines.sparkSession
     winners = top1_per_year(load_yearly_ranges(spark, stage_path))
     sink_yearly_report(winners, output_path, overwrite)

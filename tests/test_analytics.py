@@ -3,6 +3,7 @@ bounds or held-out accuracy on inputs built here.  All series are made up."""
 
 import datetime as dt
 import math
+import shutil
 
 import numpy as np
 import pytest
@@ -220,3 +221,17 @@ def test_incremental_ranges_resume_and_replay(spark, scratch):
         INC.apply_batch(bars.where(F.col("received_at") < F.lit(cuts[0])), state, 100 + batch)
     again = INC.current_ranges(spark, state)
     assert as_multiset(map(tuple, again.collect())) == as_multiset(map(tuple, A.agg_yearly_range(bars).collect()))
+
+
+def test_a_copied_table_gives_the_same_sample(spark, scratch):
+    folder = table_folder("odd")
+    copied = f"{scratch}/daily_bars.parquet"
+    shutil.copyfile(f"{folder}/daily_bars.parquet", copied)
+    one = X.sample_daily_bars(T.daily_bars(spark, folder), 0.1, 3)
+    two = X.sample_daily_bars(T.daily_bars(spark, scratch), 0.1, 3)
+    assert as_multiset(map(tuple, one.collect())) == as_multiset(map(tuple, two.collect()))
+
+
+def test_direction_features_stand_days_without_volume(spark):
+    bars = T.daily_bars(spark, table_folder("sf0.001")).withColumn("volume", F.lit(0.0))
+    assert M.direction_features(bars).count() == 0

@@ -51,3 +51,11 @@ def test_word_count_command(spark, scratch):
     assert sorted(read_all(f"{scratch}/wc")) == ["cat\t2", "dog\t1"]
     with pytest.raises(SystemExit):
         main(["word-count", "2", "maybe", f"{scratch}/wc2", f"{scratch}/t"])
+
+
+def test_word_count_command_takes_comma_separated_paths(scratch):
+    for name, text in (("a", "red red"), ("b", "red blue")):
+        with open(f"{scratch}/{name}.txt", "w") as fh:
+            fh.write(text)
+    assert main(["word-count", "1", "false", f"{scratch}/wc", f"{scratch}/a.txt,{scratch}/b.txt"]) == 0
+    assert sorted(read_all(f"{scratch}/wc")) == ["blue\t1", "red\t3"]
