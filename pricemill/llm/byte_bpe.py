@@ -45,6 +45,11 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _id_type(n_ids: int) -> type:
+    """The smallest type that holds every id; most of what is shuffled is ids."""
+    return np.uint16 if n_ids <= 1 << 16 else np.int32
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, pa.DictionaryArray]]:
     """Each batch with its words numbered, and a name made from what it holds."""
     for batch in batches:
@@ -92,13 +97,13 @@ def _encode_words(ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ranks.value
         bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
-        last, ids = None, b""
+        last, ids, kind = None, b"", _id_type(max(table.values()) + 1)
         for batch in batches:
             runs = pc.run_end_encode(batch.column("word"))
             found = []
             for word in runs.values.to_pylist():
                 if word != last:
-                    last, ids = word, np.array(bpe._encode_single_piece(word), np.int32).tobytes()
+                    last, ids = word, np.array(bpe._encode_single_piece(word), kind).tobytes()
                 found.append(ids)
             sizes = np.diff(np.concatenate(([0], runs.run_ends.to_numpy())))
             held = pa.array(found, pa.binary()).take(pa.array(np.repeat(np.arange(len(found)), sizes)))
@@ -109,7 +114,7 @@ def _encode_words(ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return encode
 
 
-def _written(documents: list[bytes], words: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+def _written(documents: list[bytes], words: list[pa.Array], kind: type) -> Iterator[pa.RecordBatch]:
     """The documents of a block with each word number replaced by the word's ids."""
     table = pa.concat_arrays(words) if words else pa.array([], pa.binary())
     for held in documents:
@@ -120,8 +125,8 @@ def _written(documents: list[bytes], words: list[pa.Array]) -> Iterator[pa.Recor
             while start < batch.num_rows:
                 stop = max(start + 1, int(np.searchsorted(at, at[start] + _OUT_BYTES // 4, "right")) - 1)
                 ids = table.take(numbers.values.slice(at[start], at[stop] - at[start]))
-                ends = np.frombuffer(ids.buffers()[1], np.int32)[at[start : stop + 1] - at[start]] // 4
-                values = np.frombuffer(ids.buffers()[2] or b"", np.int32)[: ends[-1]]
+                ends = np.frombuffer(ids.buffers()[1], np.int32)[at[start : stop + 1] - at[start]] // np.dtype(kind).itemsize
+                values = np.frombuffer(ids.buffers()[2] or b"", kind)[: ends[-1]].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(start, stop - start),
@@ -132,28 +137,31 @@ def _written(documents: list[bytes], words: list[pa.Array]) -> Iterator[pa.Recor
                 start = stop
 
 
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream rows sorted by block and number: first the documents, then the words."""
-    block, documents, words, reached = None, [], [], 0
-    for batch in batches:
-        blocks, numbers = batch.column("block").to_numpy(), batch.column("number").to_numpy()
-        cuts = np.concatenate(([0], np.flatnonzero(blocks[1:] != blocks[:-1]) + 1, [len(blocks)]))
-        for start, stop in zip(cuts[:-1], cuts[1:]):
-            if start == stop:
-                continue
-            if blocks[start] != block:
-                yield from _written(documents, words)
-                block, documents, words, reached = blocks[start], [], [], 0
-            number, held = numbers[start:stop], batch.column("held").slice(start, stop - start)
-            opening = int(np.searchsorted(number, 0))
-            documents += held.slice(0, opening).to_pylist()
-            # Blocks that are equal to the last row share a name, and each sent its words.
-            new = number >= reached
-            new[1:] &= number[1:] != number[:-1]
-            if new.any():
-                words.append(held.filter(pa.array(new)))
-                reached = int(number[-1]) + 1
-    yield from _written(documents, words)
+def _assemble(kind: type) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stream rows sorted by block and number: first the documents, then the words."""
+        block, documents, words, reached = None, [], [], 0
+        for batch in batches:
+            blocks, numbers = batch.column("block").to_numpy(), batch.column("number").to_numpy()
+            cuts = np.concatenate(([0], np.flatnonzero(blocks[1:] != blocks[:-1]) + 1, [len(blocks)]))
+            for start, stop in zip(cuts[:-1], cuts[1:]):
+                if start == stop:
+                    continue
+                if blocks[start] != block:
+                    yield from _written(documents, words, kind)
+                    block, documents, words, reached = blocks[start], [], [], 0
+                number, held = numbers[start:stop], batch.column("held").slice(start, stop - start)
+                opening = int(np.searchsorted(number, 0))
+                documents += held.slice(0, opening).to_pylist()
+                # Blocks that are equal to the last row share a name, and each sent its words.
+                new = number >= reached
+                new[1:] &= number[1:] != number[:-1]
+                if new.any():
+                    words.append(held.filter(pa.array(new)))
+                    reached = int(number[-1]) + 1
+        yield from _written(documents, words, kind)
+
+    return assemble
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -178,7 +186,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         .unionByName(words)
         .repartition(partitions, "block")
         .sortWithinPartitions("block", "number")
-        .mapInArrow(_assemble, "doc_id long, ids array<int>")
+        .mapInArrow(_assemble(_id_type(max(ranks.values()) + 1)), "doc_id long, ids array<int>")
     )
 
 
