@@ -9,8 +9,10 @@ sets is at least 0.75, decided on the full sets.  The steps are:
    48 bands of 5, a pair at similarity 0.75 shares no band about twice in a
    million times.
 3. In each band bucket every class is paired with one centre, never with all
-   others, so pairs grow with the rows.  Pairs whose signatures agree too
-   little are dropped; the rest are confirmed on their full sets.
+   others, so pairs grow with the rows.  The first centre is the class with the
+   most company in all its buckets: the text closest to the rest of its group,
+   and the same one in most buckets.  Pairs whose signatures agree too little
+   are dropped; the rest are confirmed on their full sets.
 4. Links become groups by alternating large-star and small-star rounds.
    Buckets that still hold several groups get a new centre each round, until a
    round finds no new link.
@@ -37,7 +39,7 @@ BANDS, ROWS = 48, 5
 # once in 10**10 pairs.
 MIN_AGREEING = int(0.55 * BANDS * ROWS)
 # How many ways to choose centres are tried at once after the first round.
-ORDERS = 6
+ORDERS = 12
 _CHUNK = 2048
 
 _rng = np.random.default_rng(7)
@@ -112,6 +114,13 @@ def _several(rows: DataFrame, column: str) -> DataFrame:
     return ends.where("low != high").select("band")
 
 
+def _with_company(buckets: DataFrame) -> DataFrame:
+    """``buckets`` with how many rows all buckets of a class hold together."""
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("n"))
+    company = buckets.join(sizes, "band").groupBy("class_id").agg(F.sum("n").alias("company"))
+    return buckets.join(company, "class_id")
+
+
 def _pairs(buckets: DataFrame, round_no: int) -> DataFrame:
     """Each class with one centre of each of its buckets; other centres every round.
 
@@ -119,7 +128,7 @@ def _pairs(buckets: DataFrame, round_no: int) -> DataFrame:
     centres, and so the pairs, of such a group few.
     """
     turn = F.pmod("band", F.lit(ORDERS))
-    order = F.col("class_id") if round_no == 0 else F.xxhash64("class_id", turn, F.lit(round_no))
+    order = -F.col("company") if round_no == 0 else F.xxhash64("class_id", turn, F.lit(round_no))
     centres = buckets.groupBy("band").agg(F.min(F.struct(order.alias("order"), "class_id")).alias("low"))
     return (
         buckets.join(centres.select("band", F.col("low.class_id").alias("centre")), "band")
@@ -140,6 +149,17 @@ def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     )
 
 
+def _grown(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``class_id, component`` after the groups at both ends of each link are joined."""
+    if groups is None:
+        return connected_components(links, "a", "b").toDF("class_id", "component")
+    ends = links.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
+    groups = groups.join(ends, "class_id", "full").withColumn("component", F.coalesce("component", "class_id"))
+    a, b = (groups.select(F.col("class_id").alias(side), F.col("component").alias(f"in_{side}")) for side in "ab")
+    joined = connected_components(links.join(a, "a").join(b, "b"), "in_a", "in_b").toDF("component", "whole")
+    return groups.join(joined, "component", "left").select("class_id", F.coalesce("whole", "component").alias("component"))
+
+
 def _save(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -164,7 +184,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = sketches.where("n_shingles > 0").groupBy("class_id").agg(F.min("doc_id").alias("first_id"))
     # Most bands belong to one class alone and are not needed again.
     bands = _bands(sketches)
-    buckets = _save(bands.join(_several(bands, "class_id"), "band").distinct(), f"{work}/buckets")
+    shared = _save(bands.join(_several(bands, "class_id"), "band").distinct(), f"{work}/shared")
+    buckets = _save(_with_company(shared), f"{work}/buckets")
     signatures = _save(
         sketches.where("signature is not null")
         .join(buckets.select("class_id").distinct(), "class_id", "left_semi")
@@ -183,7 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.first("text").alias("text")
         )
 
-    links, groups, round_no = None, None, 0
+    groups, round_no = None, 0
     while True:
         if groups is None:
             open_buckets = buckets
@@ -208,10 +229,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         full = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         new = _save(full.mapInArrow(_confirm, "a long, b long"), f"{work}/links-{round_no}")
         if not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            groups = _save(
-                connected_components(links, "a", "b").toDF("class_id", "component"), f"{work}/groups-{round_no}"
-            )
+            groups = _save(_grown(groups, new), f"{work}/groups-{round_no}")
         elif round_no > 0:
             break
         round_no += 1
