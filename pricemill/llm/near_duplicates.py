@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..runtime import new_work_dir
+from ..runtime import broadcast_if_small, new_work_dir
 from ..sources.tables import read_table
 from .text import mix, shingle_sets, slices
 
@@ -39,7 +39,7 @@ BANDS, ROWS = 48, 5
 # once in 10**10 pairs.
 MIN_AGREEING = int(0.55 * BANDS * ROWS)
 # How many ways to choose centres are tried at once after the first round.
-ORDERS = 12
+ORDERS = 6
 _CHUNK = 2048
 
 _rng = np.random.default_rng(7)
@@ -194,15 +194,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         f"{work}/signatures",
     )
 
-    # One text stands for each class that has a pair to confirm.  An id may be
-    # repeated with other texts, so the class is taken from the text again.
-    def texts_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
-        first = classes.join(wanted, "class_id").select("first_id").distinct()
-        chosen = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
-        return chosen.mapInArrow(_classed, "class_id long, text string").groupBy("class_id").agg(
-            F.first("text").alias("text")
-        )
+    # One text stands for each class that shares a band.  An id may be repeated
+    # with other texts, so the class is taken from the text again.
+    first = classes.join(signatures.select("class_id"), "class_id").select("first_id").distinct()
+    texts = _save(
+        docs.join(broadcast_if_small(first), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+        .select("text")
+        .mapInArrow(_classed, "class_id long, text string")
+        .groupBy("class_id")
+        .agg(F.first("text").alias("text")),
+        f"{work}/texts",
+    )
 
     groups, round_no = None, 0
     while True:
@@ -225,7 +227,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .select("a", "b")
             )
         likely = _save(_likely(pairs, signatures), f"{work}/likely-{round_no}")
-        texts = _save(texts_of(likely), f"{work}/texts-{round_no}")
         full = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         new = _save(full.mapInArrow(_confirm, "a long, b long"), f"{work}/links-{round_no}")
         if not new.isEmpty():
