@@ -26,6 +26,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,12 +51,21 @@ def _id_type(n_ids: int) -> type:
     return np.uint16 if n_ids <= 1 << 16 else np.int32
 
 
+def _by_frequency(numbered: pa.DictionaryArray) -> pa.DictionaryArray:
+    """Number words from the most frequent on, so that most numbers are small and pack well."""
+    numbers = numbered.indices.to_numpy()
+    order = np.argsort(-np.bincount(numbers, minlength=len(numbered.dictionary)), kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    return pa.DictionaryArray.from_arrays(pa.array(place[numbers]), numbered.dictionary.take(pa.array(order)))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, pa.DictionaryArray]]:
     """Each batch with its words numbered, and a name made from what it holds."""
     for batch in batches:
         if batch.num_rows:
             words = batch.column("words")
-            numbered = words.flatten().dictionary_encode()
+            numbered = _by_frequency(words.flatten().dictionary_encode())
             held = hashlib.blake2b(digest_size=8)
             for part in (batch.column("doc_id").fill_null(-1), words.value_lengths().fill_null(0), numbered.indices):
                 held.update(np.ascontiguousarray(part.to_numpy(zero_copy_only=False)))
@@ -77,13 +87,17 @@ def _numbered_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for block, batch, numbered in _blocks(batches):
         sizes = batch.column("words").value_lengths().fill_null(0).to_numpy()
         ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-        documents = pa.RecordBatch.from_arrays(
+        documents = pa.Table.from_arrays(
             [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), numbered.indices)], ["doc_id", "numbers"]
         )
         sink = pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
-        with pa.ipc.new_stream(sink, documents.schema, options=options) as writer:
-            writer.write_batch(documents)
+        pq.write_table(
+            documents,
+            sink,
+            compression="zstd",
+            use_dictionary=False,
+            column_encoding={"doc_id": "PLAIN", "numbers.list.element": "BYTE_STREAM_SPLIT"},
+        )
         yield pa.RecordBatch.from_pydict(
             {
                 "block": pa.array([block], pa.int64()),
@@ -118,7 +132,7 @@ def _written(documents: list[bytes], words: list[pa.Array], kind: type) -> Itera
     """The documents of a block with each word number replaced by the word's ids."""
     table = pa.concat_arrays(words) if words else pa.array([], pa.binary())
     for held in documents:
-        for batch in pa.ipc.open_stream(held):
+        for batch in pq.read_table(pa.BufferReader(held)).to_batches():
             numbers = batch.column("numbers")
             at = numbers.offsets.to_numpy()
             start = 0
