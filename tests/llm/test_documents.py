@@ -154,6 +154,18 @@ def test_repeated_passages_are_found_and_nothing_else(spark):
         assert len(set(mine) & set(other)) >= 0.75 * len(set(mine) | set(other)) and len(mine) >= 50
 
 
+def test_a_passage_whose_runs_span_partitions_is_found_in_every_document(spark):
+    passage = prose(99, 50)
+    docs = documents(spark, [f"{prose(100 + i, 8)} {passage} {prose(900 + i, 8)}" for i in range(400)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        rows = passages.repeated_passages(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r.doc_id for r in rows} | {r.other_id for r in rows} == set(range(400))
+
+
 def test_compact_windows_cover_every_wide_stretch():
     values = np.random.default_rng(5).integers(1, 50, 400, dtype=np.uint64)
     values[::90] = 0
