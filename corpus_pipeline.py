@@ -26,8 +26,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out the lines that many documents share; ``n_chars`` follows the text."""
-    cut = drop_shared_lines(docs).select(*docs.columns)
+    """Keep one of each line that many documents share; ``n_chars`` follows the text.
+
+    Of a text with many copies, one stays whole.  Documents that lose all their
+    text are dropped.
+    """
+    cut = drop_shared_lines(docs, keep_first=True)
+    cut = cut.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^ \t\n\x0B\f\r]")).select(*docs.columns)
     return cut.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -9,6 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+import corpus_pipeline
 from pricemill.llm import byte_bpe, line_dedup, near_duplicates, ngram_scores, passages, quality, token_counts
 
 from .rows import ODD_TEXTS, documents, prose, words_of
@@ -72,6 +73,16 @@ def test_shared_lines_go_from_every_document(spark, keep_first):
     assert rows[0].kept == "x"
 
 
+def test_one_of_many_copies_reaches_the_last_stage_whole(spark, scratch):
+    copied = "\n".join(prose(i, 20) for i in range(5))
+    docs = documents(spark, [*[copied] * 12, *(prose(50 + i, 60) for i in range(3))]).select("doc_id", "text")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = [bytes(r.decoded).decode() for r in byte_bpe.decode(corpus_pipeline.run(spark, scratch), byte_bpe.read_ranks()).collect()]
+    assert sorted(texts) == sorted([copied, *(prose(50 + i, 60) for i in range(3))])
+
+
 def test_quality_counts_and_held_out_accuracy(spark):
     good = [prose(i, 80) for i in range(150)]
     bad = [" ".join(f"{w}{'#$%'[i % 3]}" for w in prose(1000 + i, 80).split()) for i in range(150)]
