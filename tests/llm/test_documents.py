@@ -177,6 +177,20 @@ def test_a_passage_whose_runs_span_partitions_is_found_in_every_document(spark):
     assert {r.doc_id for r in rows} | {r.other_id for r in rows} == set(range(400))
 
 
+def test_a_passage_changed_in_one_place_stays_whole():
+    a = np.arange(1, 301, dtype=np.uint64)
+    b = np.arange(1001, 1301, dtype=np.uint64)
+    # An 80-word passage with 6 neighbouring words replaced shares 66 of 86 shingles.
+    b[50:126] = a[100:176]
+    b[83:93] += np.uint64(5000)
+    # Single shingles shared beside it do not pull it under the limit.
+    b[40], b[135] = a[90], a[185]
+    found = passages.shared_passages(a, b)
+    assert len(found) == 1
+    first, last, other_first, other_last = found[0]
+    assert first <= 100 and last >= 175 and other_first <= 50 and other_last >= 125
+
+
 def test_compact_windows_cover_every_wide_stretch():
     values = np.random.default_rng(5).integers(1, 50, 400, dtype=np.uint64)
     values[::90] = 0
