@@ -14,8 +14,10 @@ sets is at least 0.75, decided on the full sets.  The steps are:
    and the same one in most buckets.  Pairs whose signatures agree too little
    are dropped; the rest are confirmed on their full sets.
 4. Links become groups by alternating large-star and small-star rounds.
-   Buckets that still hold several groups get a new centre each round, until a
-   round finds no new link.
+   Buckets that still hold several groups get new centres once.
+5. In buckets that hold several groups even then, every class is compared with
+   all classes of other groups, block by block.  So no link between two classes
+   that share a bucket is missed.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ MIN_AGREEING = int(0.55 * BANDS * ROWS)
 # How many ways to choose centres are tried at once after the first round.
 ORDERS = 6
 _CHUNK = 2048
+# Classes on each side of a block of comparisons.
+BLOCK = 256
 
 _rng = np.random.default_rng(7)
 _FACTOR = _rng.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -160,6 +164,99 @@ def _grown(groups: DataFrame | None, links: DataFrame) -> DataFrame:
     return groups.join(joined, "component", "left").select("class_id", F.coalesce("whole", "component").alias("component"))
 
 
+def _unfinished(named: DataFrame) -> DataFrame:
+    """``band, class_id, component, outside`` of the buckets with pairs to compare.
+
+    Two classes of different groups are never both in the largest group of their
+    bucket; ``outside`` marks the classes that are not.  Of buckets with the same
+    classes one is enough, and in a bucket of two the centre has met the other.
+    """
+    sizes = named.groupBy("band", "component").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("class_id")).alias("held")
+    )
+    buckets = (
+        sizes.groupBy("band")
+        .agg(
+            F.max(F.struct("n", "component")).alias("largest"),
+            F.sum("n").alias("members"),
+            F.bit_xor("held").alias("held"),
+        )
+        .where("members > 2 and members > largest.n")
+        .groupBy("members", "held")
+        .agg(F.min(F.struct("band", "largest")).alias("one"))
+        .select("one.band", "members", F.col("one.largest.component").alias("main"), F.col("one.largest.n").alias("n"))
+    )
+    return named.join(buckets, "band").select(
+        "band",
+        "class_id",
+        "component",
+        (F.col("component") != F.col("main")).alias("outside"),
+        F.ceil(F.col("members") / BLOCK).cast("long").alias("blocks"),
+        F.ceil((F.col("members") - F.col("n")) / BLOCK).cast("long").alias("outside_blocks"),
+    )
+
+
+def _in_both(sets: list[np.ndarray], probe: np.ndarray) -> np.ndarray:
+    """How many shingles each set marked in ``probe`` has in common with each other one."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    number = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    met = (np.bincount(number, probe[row]) > 0) & (np.bincount(number, ~probe[row]) > 0)
+    row, number = row[met[number]], (np.cumsum(met) - 1)[number[met[number]]]
+    order = np.argsort(number, kind="stable")
+    row, number = row[order], number[order]
+    both = np.zeros((int(probe.sum()), int((~probe).sum())), np.float32)
+    for start in range(0, int(met.sum()), _CHUNK):
+        low, high = np.searchsorted(number, (start, start + _CHUNK))
+        held = np.zeros((len(sets), min(_CHUNK, int(met.sum()) - start)), np.float32)
+        held[row[low:high], number[low:high] - start] = 1
+        both += held[probe] @ held[~probe].T
+    return both
+
+
+def _across(table: pa.Table) -> pa.Table:
+    """Links between the groups of one block, one for each two groups."""
+    table = table.combine_chunks()
+    sets = shingle_sets(pa.concat_arrays(table.column("text").chunks), SHINGLE_WORDS)
+    size = np.array([len(s) for s in sets])
+    group, name, probe = (table.column(c).to_numpy() for c in ("component", "class_id", "probe"))
+    both = _in_both(sets, probe)
+    one, two = np.flatnonzero(probe), np.flatnonzero(~probe)
+    similar = 100 * both >= MIN_PERCENT * (size[one][:, None] + size[two] - both)
+    i, k = np.nonzero(similar & (group[one][:, None] != group[two]))
+    a, b = one[i], two[k]
+    first = np.unique(np.stack((group[a], group[b])), axis=1, return_index=True)[1]
+    return pa.table({"a": name[a[first]], "b": name[b[first]]})
+
+
+def _remaining_links(named: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a, b`` for links between groups that still share a bucket."""
+    rows = _unfinished(named)
+    # Each block of outside classes meets each block of all classes.
+    block = F.xxhash64("class_id")
+    probes = rows.where("outside").select(
+        "band",
+        "class_id",
+        "component",
+        F.lit(True).alias("probe"),
+        F.pmod(block, "outside_blocks").alias("one"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("two"),
+    )
+    others = rows.select(
+        "band",
+        "class_id",
+        "component",
+        F.lit(False).alias("probe"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("outside_blocks") - 1)).alias("one"),
+        F.pmod(block, "blocks").alias("two"),
+    )
+    return (
+        probes.unionByName(others)
+        .join(texts, "class_id")
+        .groupBy("band", "one", "two")
+        .applyInArrow(_across, "a long, b long")
+    )
+
+
 def _save(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -206,8 +303,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         f"{work}/texts",
     )
 
-    groups, round_no = None, 0
-    while True:
+    groups = None
+    for round_no in range(2):
         if groups is None:
             open_buckets = buckets
         else:
@@ -231,9 +328,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         new = _save(full.mapInArrow(_confirm, "a long, b long"), f"{work}/links-{round_no}")
         if not new.isEmpty():
             groups = _save(_grown(groups, new), f"{work}/groups-{round_no}")
-        elif round_no > 0:
-            break
-        round_no += 1
+
+    named = buckets.select("band", "class_id").withColumn("component", F.col("class_id"))
+    if groups is not None:
+        named = (
+            buckets.select("band", "class_id")
+            .join(groups, "class_id", "left")
+            .withColumn("component", F.coalesce("component", "class_id"))
+        )
+    new = _save(_remaining_links(named, texts), f"{work}/links-across")
+    if not new.isEmpty():
+        groups = _save(_grown(groups, new), f"{work}/groups-across")
 
     if groups is None:
         named = classes.select("class_id", F.col("first_id").alias("component_id"))

@@ -1,6 +1,7 @@
 """Document operators against brute force over small made-up tables."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -47,6 +48,18 @@ def test_near_duplicates_match_brute_force(spark):
     }
 
 
+def test_pairs_among_many_texts_of_one_template_are_linked(spark):
+    template, texts = prose(5, 200).split(" "), []
+    for pair in range(150):
+        places = random.Random(pair).sample(range(5, 195, 5), 5)
+        for half in "ab":
+            texts.append(" ".join(f"own{pair}{half}{i}" if i in places else w for i, w in enumerate(template)))
+    rows = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    group = {r.doc_id: r.component_id for r in rows}
+    assert all(group[i] == group[i + 1] for i in range(0, 300, 2))
+    assert len(set(group.values())) == 150
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(empty(spark)).count() == 0
 
