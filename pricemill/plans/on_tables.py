@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import aggregates as A
 from ..operators import approx as X
 from ..operators import bars as B
+from ..operators import price_history as H
 from ..operators import quality as Q
 from ..operators import ranking as R
 from ..operators import words as Wd
@@ -145,6 +146,24 @@ def format_report_line(spark: SparkSession, folder: str) -> DataFrame:
     return SR.format_report_line(R.yearly_top_fluctuation(_bars(spark, folder)))
 
 
+# --- prices over time ----------------------------------------------------------
+
+def rebuild_adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return H.rebuild_adjusted_prices(_bars(spark, folder))
+
+
+def largest_price_fall(spark: SparkSession, folder: str) -> DataFrame:
+    return H.largest_price_fall(_bars(spark, folder))
+
+
+def market_index(spark: SparkSession, folder: str) -> DataFrame:
+    return H.market_index(_bars(spark, folder))
+
+
+def moving_average_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return H.moving_average_backtest(_bars(spark, folder))
+
+
 # --- data quality --------------------------------------------------------------
 
 def dedupe_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,6 +203,16 @@ def ticker_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return Q.ticker_spelling_variants(_bars(spark, folder))
 
 
+def ticker_trading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return H.ticker_trading_gaps(_bars(spark, folder))
+
+
+def reconcile_landed_prices(spark: SparkSession, folder: str) -> DataFrame:
+    from .reconcile import reconcile_landed_prices as reconcile
+
+    return reconcile(T.price_lines(spark, folder), _bars(spark, folder))
+
+
 def flag_malformed_prices(spark: SparkSession, folder: str) -> DataFrame:
     return Q.flag_malformed_prices(T.price_lines(spark, folder))
 
@@ -277,6 +306,16 @@ def stop_word_share_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return Wd.stop_word_share_by_file(lines, stop)
 
 
+def word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of all words, stored and read back."""
+    from . import word_index as WI
+
+    lines, stop = _words_inputs(spark, folder)
+    out = new_work_dir(spark, "word_index")
+    WI.write_word_index(WI.word_index(lines, stop, CASE_SENSITIVE), out)
+    return WI.read_word_index(spark, out)
+
+
 # --- writers and staged tables ------------------------------------------------------
 
 def sink_key_value_tsv(spark: SparkSession, folder: str) -> DataFrame:

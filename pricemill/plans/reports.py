@@ -10,11 +10,13 @@ Arguments are checked before any data is read.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_bound
+from ..functions.records import malformed_reason
 from ..functions.words import check_flag
 from ..operators.aggregates import agg_yearly_range, check_op, interval_aggregate
 from ..operators.bars import check_field
@@ -23,7 +25,9 @@ from ..operators.words import word_count
 from ..sinks.reports import sink_yearly_report
 from ..sinks.staging import load_yearly_ranges, stage_yearly_ranges
 from ..sinks.text import check_shards, save_mode, sink_sharded, sink_sorted_key_value_tsv
-from .ingest import classify_lines, QUARANTINE_COLUMNS, TYPED_COLUMNS
+from ..sources.numbered import number_marked_lines
+from ..sources.prices import read_price_lines
+from .ingest import QUARANTINE_COLUMNS, TYPED_COLUMNS, classify_lines, valid_bars
 
 
 def _mdy_text(value: str, name: str) -> dt.date:
@@ -105,3 +109,28 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("word")
         .agg(F.sum("count").alias("count"), F.count_distinct("file").alias("files"))
     )
+
+
+def interval_aggregate_from_files(
+    spark: SparkSession, paths: str | Sequence[str], start: str, end: str, op: str, field: str, quarantine_path: str,
+) -> DataFrame:
+    """Per ticker, ``op`` of ``field`` over the valid lines of landed files dated
+    ``start``..``end``.
+
+    ``paths`` are files or folders, searched with their subfolders; a missing one
+    is an error.  Lines that cannot be used are stored below ``quarantine_path``, a new folder,
+    with their file, line number and reason; read them with
+    :func:`read_file_quarantine`.  Bad arguments are refused before any file is read.
+    """
+    lo, hi = _mdy_text(start, "start"), _mdy_text(end, "end")
+    check_op(op)
+    check_field(field)
+    bad = number_marked_lines(spark, paths, malformed_reason("line"), f"{quarantine_path}/splits")
+    bad.withColumnRenamed("mark", "reason").write.parquet(f"{quarantine_path}/lines")
+    lines = read_price_lines(spark, paths).withColumn("line_no", F.lit(None).cast("long"))
+    return interval_aggregate(valid_bars(lines), lo, hi, op, field)
+
+
+def read_file_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """``file_path, line_no, line, reason`` of the lines set aside."""
+    return spark.read.parquet(f"{quarantine_path}/lines").select(*QUARANTINE_COLUMNS)

@@ -50,3 +50,23 @@ def compare_rows(spark_rows, duck_rows, digits: int = 12):
         only_b = list((b - a).elements())[:5]
         diff = f"spark-only {only_a} duckdb-only {only_b} (sizes {sum(a.values())} vs {sum(b.values())})"
     return exact, close, diff
+
+
+def rows_close(got, want, rel: float = 1e-10) -> bool:
+    """Whether rows agree when their doubles may differ by a share of ``rel``.
+
+    Rows are matched by their other columns, which must tell them apart.
+    """
+    def keyed(rows):
+        split = {}
+        for row in rows:
+            row = [_norm(v, None) for v in row]
+            key = tuple(v for v in row if not isinstance(v, float))
+            assert key not in split, key
+            split[key] = [v for v in row if isinstance(v, float)]
+        return split
+
+    a, b = keyed(got), keyed(want)
+    return a.keys() == b.keys() and all(
+        len(a[k]) == len(b[k]) and all(math.isclose(x, y, rel_tol=rel) for x, y in zip(a[k], b[k])) for k in a
+    )

@@ -5,12 +5,14 @@ import pytest
 from pricemill.plans import on_tables
 from pricemill.reference_sql import all_sql
 
-from .compare import compare_rows, duck_connection
+from .compare import compare_rows, duck_connection, rows_close
 from .conftest import table_folder
 
 SQL = all_sql()
-# Sums of partial sums may differ from one running sum in the last bits.
-CLOSE_ENOUGH = {"batch_interval_requests"}
+# Sums and products of partial ones may differ from a single running one in the last bits.
+CLOSE_ENOUGH = {"batch_interval_requests", "moving_average_backtest", "rebuild_adjusted_prices"}
+# Products over thousands of days drift further apart than a rounding to 12 digits hides.
+LONG_PRODUCTS = {"market_index"}
 NAMES = sorted(n for n in SQL if hasattr(on_tables, n))
 
 
@@ -21,7 +23,9 @@ def test_query_matches_sql(spark, name, folder):
     got = [tuple(r) for r in getattr(on_tables, name)(spark, path).collect()]
     want = duck_connection(path).execute(SQL[name]).fetchall()
     exact, close, diff = compare_rows(got, want)
-    if name in CLOSE_ENOUGH:
+    if name in LONG_PRODUCTS:
+        assert rows_close(got, want), diff
+    elif name in CLOSE_ENOUGH:
         assert close, diff
     else:
         assert exact, diff
