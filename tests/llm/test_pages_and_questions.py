@@ -1,5 +1,7 @@
 """Page and benchmark operators over small made-up rows."""
 
+from pyspark.sql import functions as F
+
 from pricemill.llm.decontaminate import contaminated, without_benchmark
 from pricemill.llm.html_wrappers import extract_text
 from pricemill.llm.url_filter import judge_urls, page_links
@@ -20,6 +22,19 @@ def test_questions_are_found_with_other_values(spark):
     assert contaminated(docs, questions.limit(0)).count() == 0
 
 
+def test_renamed_and_short_questions_are_found(spark):
+    tom = "Tom has 5 apples. Tom buys 3 more. Tom eats 2. How many apples does Tom have left?"
+    capital = "What is the capital city of France?"
+    texts = [tom.replace("Tom", "Anna"), tom.replace("Tom", "Anna Maria Lee").replace("5", "9"), f"Well. {capital} Paris.",
+             capital.replace("France", "Peru"), "Who wrote that book then?", "Who wrote this book?", tom.replace("does Tom", "does Bob"),
+             "The capital city of France is Paris.", None]
+    questions = spark.createDataFrame([(1, tom), (2, capital), (3, "Who wrote Hamlet in 1600?")], "item_id int, text string")
+    docs = documents(spark, texts).withColumn("found_in", F.lit(0))
+    rows = contaminated(docs, questions).collect()
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in rows} == {(0, 1, False), (1, 1, False), (2, 2, True), (3, 2, False)}
+    assert {r.doc_id for r in without_benchmark(docs, questions).collect()} == {4, 5, 6, 7, 8}
+
+
 def test_aliases_take_verdicts_and_allow_wins(spark):
     def canonical(url):
         return f'<head><link rel="canonical" href="{url}"></head>'
