@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .text import as_bytes
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # \s stands for all Unicode white space, which Java needs (?U) for.
@@ -69,7 +70,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
             held = hashlib.blake2b(digest_size=8)
             for part in (batch.column("doc_id").fill_null(-1), words.value_lengths().fill_null(0), numbered.indices):
                 held.update(np.ascontiguousarray(part.to_numpy(zero_copy_only=False)))
-            held.update("\n".join(numbered.dictionary.slice(0, 1000).to_pylist()).encode())
+            for part in as_bytes(numbered.dictionary):
+                held.update(np.ascontiguousarray(part))
             yield int.from_bytes(held.digest(), "little", signed=True), batch, numbered
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .columns import free_name
 from .text import Runs, as_bytes, find_words, fingerprints, slices
 
 MIN_DOCUMENTS = 10
@@ -150,10 +151,10 @@ def keep_bitmaps(
 
 
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` by its kept lines and add the two line counts."""
+    """Cut ``text`` by the bitmap after it, and add the two line counts."""
     for batch in batches:
         texts, total, lost = [], [], []
-        for text, keep in zip(batch.column("text").to_pylist(), batch.column("keep").to_pylist()):
+        for text, keep in zip(*(column.to_pylist() for column in batch.columns[-2:])):
             if keep is None:
                 total.append(1 + text.count("\n") if text else 1)
                 lost.append(0)
@@ -181,8 +182,9 @@ def drop_shared_lines(docs: DataFrame, **rules) -> DataFrame:
     """
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     marked = docs.select(*others, F.col("text").cast("string").alias("text"))
-    bitmaps = keep_bitmaps(marked, **rules).withColumnRenamed("row_id", "lines_of")
-    joined = marked.join(bitmaps, _row_id() == F.col("lines_of"), "left").select(*others, "text", "keep")
+    lines_of, keep = free_name(marked, "lines_of"), free_name(marked, "keep")
+    bitmaps = keep_bitmaps(marked, **rules).toDF(lines_of, keep)
+    joined = marked.join(bitmaps, _row_id() == F.col(lines_of), "left").select(*others, "text", keep)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema.fields[:-1])
     return joined.mapInArrow(_apply, f"{schema}, n_lines long, n_dropped long")
 

@@ -26,12 +26,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..runtime import broadcast_if_small, new_work_dir
 from ..sources.tables import read_table
+from .columns import free_name
 from .text import mix, shingle_sets, slices
 
 SHINGLE_WORDS = 5
@@ -73,11 +74,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
+                batch.column("text_id"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 classes,
                 pa.array(signed, pa.list_(pa.int32())),
             ],
-            names=["doc_id", "n_shingles", "class_id", "signature"],
+            names=["doc_id", "text_id", "n_shingles", "class_id", "signature"],
         )
 
 
@@ -262,20 +264,23 @@ def _save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
+def _text_id() -> Column:
+    """Tells texts apart, also those under one ``doc_id``."""
+    return F.xxhash64("text")
 
-    ``component_id`` is the smallest ``doc_id`` reachable over links and
-    ``kept`` marks that document.  Only ``doc_id`` and ``text`` are read.  A
-    null, empty or blank text has no shingles, is linked with nothing and is
-    kept.  Repeated rows share one decision.  A null ``doc_id`` never stands
-    for a group that has another id.
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_id, n_shingles, component, component_id`` for every row of ``docs``.
+
+    ``component`` names the group of a row, also where all its ids are missing.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = _save(
-        docs.mapInArrow(_sketch, "doc_id long, n_shingles long, class_id long, signature array<int>"),
+        docs.withColumn("text_id", _text_id()).mapInArrow(
+            _sketch, "doc_id long, text_id long, n_shingles long, class_id long, signature array<int>"
+        ),
         f"{work}/sketches",
     )
     classes = sketches.where("n_shingles > 0").groupBy("class_id").agg(F.min("doc_id").alias("first_id"))
@@ -341,26 +346,53 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         groups = _save(_grown(groups, new), f"{work}/groups-across")
 
     if groups is None:
-        named = classes.select("class_id", F.col("first_id").alias("component_id"))
+        named = classes.select("class_id", F.col("class_id").alias("component"), F.col("first_id").alias("component_id"))
     else:
         grouped = classes.join(groups, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
         lowest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        named = grouped.join(lowest, "component").select("class_id", "component_id")
+        named = grouped.join(lowest, "component").select("class_id", "component", "component_id")
+    class_id = F.when(F.col("n_shingles") > 0, F.col("class_id")).alias("class_id")
     return (
-        sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("class_id")).alias("class_id"))
+        sketches.select("doc_id", "text_id", "n_shingles", class_id)
         .join(named, "class_id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .select("doc_id", "text_id", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
     )
 
 
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links and
+    ``kept`` marks that document.  Only ``doc_id`` and ``text`` are read.  A
+    null, empty or blank text has no shingles, is linked with nothing and is
+    kept.  Repeated rows share one decision.  A null ``doc_id`` never stands
+    for a group that has another id.
+    """
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return _grouped(docs).select("doc_id", "n_shingles", "component_id", kept)
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stand for their group, with all their columns.
+    """One row of ``docs`` for each group of near duplicates, with all its columns.
 
-    Rows repeated under one ``doc_id`` stay or go together.
+    It is a row with the group's smallest ``doc_id``; of several texts under that
+    id, and of repeated rows, one stays.  Rows without any word all stay.
     """
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    spark, own = docs.sparkSession, F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "text_id")
+    texts = _grouped(docs).groupBy("component", "doc_id", "text_id").agg(F.count("*").alias("rows"))
+    first = texts.where("component is not null").groupBy("component").agg(F.min_by(F.struct("doc_id", "text_id", "rows"), own).alias("row"))
+    blank = texts.where("component is null").select("doc_id", "text_id", F.lit(1).cast("long").alias("rows"))
+    kept_id, kept_text, rows = (free_name(docs, name) for name in ("kept_id", "kept_text", "rows_of_text"))
+    kept = _save(first.select("row.*").union(blank).toDF(kept_id, kept_text, rows), new_work_dir(spark, "kept"))
+
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(kept_id)) & (F.xxhash64(F.col("text").cast("string")) == F.col(kept_text))
+    once = docs.join(kept.where(F.col(rows) == 1), same, "left_semi")
+    repeated = kept.where(F.col(rows) > 1)
+    if repeated.isEmpty():
+        return once
+    # Only rows that are there several times are brought together to drop the others.
+    copies = docs.join(broadcast_if_small(repeated), same).dropDuplicates([kept_id, kept_text])
+    return once.unionByName(copies.select(*docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

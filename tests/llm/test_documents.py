@@ -74,6 +74,25 @@ def test_repeated_rows_and_missing_ids_are_grouped(spark):
     }
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, other = prose(1, 60), prose(1, 60).replace(" ", "  ", 3)
+    rows = [(5, one), (5, one), (5, other), (None, one), (9, other), (None, prose(2, 60)), (None, prose(2, 60)), (7, " "), (7, " "), (8, prose(3, 60))]
+    docs = spark.createDataFrame([(*row, i, "x") for i, row in enumerate(rows)], "doc_id long, text string, kept_id int, rows_of_text string")
+    got = near_duplicates.without_near_duplicates(docs)
+    assert got.columns == docs.columns
+    kept = sorted(r.kept_id for r in got.collect())
+    assert len(kept) == 5 and kept[0] in (0, 1, 2) and kept[1] in (5, 6) and kept[2:] == [7, 8, 9]
+
+
+def test_versions_that_differ_in_late_words_keep_their_own(spark, scratch):
+    ranks, base = byte_bpe.read_ranks(), " ".join(f"w{i}x" for i in range(1500))
+    for end in ("alpha", "omega"):
+        docs = spark.createDataFrame([(1, f"{base} {end}")], "doc_id long, text string")
+        docs.coalesce(1).write.mode("append").parquet(f"{scratch}/docs")
+    rows = byte_bpe.decode(byte_bpe.encode(spark.read.parquet(f"{scratch}/docs"), ranks), ranks).collect()
+    assert {bytes(r.decoded).decode().split(" ")[-1] for r in rows} == {"alpha", "omega"}
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_shared_lines_go_from_every_document(spark, keep_first):
     texts = [*ODD_TEXTS, *(f"own {i}\n  Shared LINE\t\n\nrare {i % 4}\nshared line" for i in range(12))]
@@ -88,7 +107,9 @@ def test_shared_lines_go_from_every_document(spark, keep_first):
 
 def test_one_of_many_copies_reaches_the_last_stage_whole(spark, scratch):
     copied = "\n".join(prose(i, 20) for i in range(5))
-    docs = documents(spark, [*[copied] * 12, *(prose(50 + i, 60) for i in range(3))]).select("doc_id", "text")
+    docs = documents(spark, [*[copied] * 12, *(prose(50 + i, 60) for i in range(3))])
+    # Names that the stages use for columns of their own.
+    docs = docs.withColumns({name: F.lit("x") for name in ("keep", "lines_of", "kept_id", "found_in", "row_id")})
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
@@ -190,6 +211,26 @@ def test_a_passage_whose_runs_span_partitions_is_found_in_every_document(spark):
     assert {r.doc_id for r in rows} | {r.other_id for r in rows} == set(range(400))
 
 
+def test_a_passage_is_found_where_its_phrases_are_common(spark):
+    passage = prose(9999, 60).split(" ")
+    texts = [f"{prose(i, 70)} {' '.join(passage[i % 56 :][:5])} {prose(700 + i, 20)}" for i in range(672)]
+    texts += [f"{prose(2000 + i, 30)} {' '.join(passage)} {prose(3000 + i, 30)}" for i in range(2)]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.other_id) for r in rows} == {(673, 672)}
+
+
+def test_recall_in_a_corpus_made_of_common_phrases(spark):
+    phrases, pick = [prose(i, 8) for i in range(300)], random.Random(2)
+
+    def text(n):
+        return " ".join(pick.choice(phrases) for _ in range(n))
+
+    shared = [text(9) for _ in range(150)]
+    rows = passages.repeated_passages(documents(spark, [f"{text(12)} {shared[i // 2]} {text(12)}" for i in range(300)])).collect()
+    found = {frozenset((r.doc_id, r.other_id)) for r in rows}
+    assert sum(frozenset((i, i + 1)) in found for i in range(0, 300, 2)) >= 0.9 * 150
+
+
 def test_a_passage_changed_in_one_place_stays_whole():
     a = np.arange(1, 301, dtype=np.uint64)
     b = np.arange(1001, 1301, dtype=np.uint64)
