@@ -1,4 +1,4 @@
-"""How many tokens a unigram tokenizer makes of each text, without making them.
+"""How many tokens a tokenizer makes of each text, without making them.
 
 Text is cut before every space, each space written as ``▁``, and a ``▁`` put
 before the text unless it begins with one.  Within such a word, an
@@ -9,6 +9,11 @@ its number of pieces are carried on, so there is no path to walk back.  A
 character that no piece covers alone can be written as its UTF-8 bytes, one
 token each.
 
+A BPE vocabulary has merge ranks for scores, and their sum means nothing.  There
+the pass carries the last piece instead: a piece may follow it if merging would
+leave the two apart.  At each character that holds for one piece alone, so the
+count is that of the merges.
+
 Words repeat, so each distinct word of a batch is counted once.
 """
 
@@ -22,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +38,20 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 # How far an uncovered character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 _MAX_REMEMBERED = 500_000
+_NEVER = float("inf")
+
+
+def model_path(path: str | None = None) -> str:
+    """``path``, or the model file in ``TOKENIZER_DIR``."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
+def has_merge_ranks(path: str | None = None) -> bool:
+    """Whether a model file holds a BPE vocabulary."""
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(model_path(path), "rb") as held:
+        model.ParseFromString(held.read())
+    return model.trainer_spec.model_type == model.trainer_spec.BPE
 
 
 def read_pieces(path: str | None = None) -> dict[str, float]:
@@ -39,9 +59,7 @@ def read_pieces(path: str | None = None) -> dict[str, float]:
 
     Control and byte pieces never match text and are left out.
     """
-    model = sentencepiece.SentencePieceProcessor(
-        model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    )
+    model = sentencepiece.SentencePieceProcessor(model_file=model_path(path))
     return {
         model.id_to_piece(i): model.get_score(i)
         for i in range(model.get_piece_size())
@@ -106,12 +124,124 @@ class Counter:
         return np.where(pc.equal(spaced, "").to_numpy(zero_copy_only=False), 0, np.diff(total[ends]) - extra)
 
 
-def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
-    """``doc_id, n_tokens`` for every row of ``docs``.  Only ``doc_id`` and ``text`` are read."""
+class MergeCounter(Counter):
+    """Counts the tokens that merging the best-ranked neighbours leaves.
+
+    Pieces hold a ``▁`` only as their first character or as a run of it, and runs
+    merge last.  So words are counted apart, and each run of spaces takes in the
+    ``▁`` of the word after it if that stands alone.
+    """
+
+    def __init__(self, pieces: dict[str, float]):
+        super().__init__({p: s for p, s in pieces.items() if "▁▁" not in p})
+        self.rank = {p: -s for p, s in pieces.items()}
+        self.edges: dict[str, tuple[list[str], list[str]] | None] = {}
+        self.apart: dict[tuple[str, str], bool] = {}
+        self.runs: dict[int, int] = {}
+
+    def _edges(self, piece: str) -> tuple[list[str], list[str]] | None:
+        """What stood first and last in a piece while it was merged; None if it never is."""
+        if piece not in self.edges:
+            parts, first, last = list(piece), [piece[0]], [piece[-1]]
+            while len(parts) > 1:
+                rank, i = min((self.rank.get(a + b, _NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if rank == _NEVER:
+                    break
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+                if i == 0:
+                    first.append(parts[0])
+                if i == len(parts) - 1:
+                    last.append(parts[-1])
+            self.edges[piece] = (first, last) if len(parts) == 1 else None
+        return self.edges[piece]
+
+    def _stay_apart(self, one: str, two: str) -> bool:
+        """Whether no merge ever joins the end of ``one`` with the start of ``two``."""
+        if (one, two) not in self.apart:
+            ends, starts = self._edges(one)[1], self._edges(two)[0]
+            i = k = 0
+            while True:
+                left = self.rank[ends[i + 1]] if i + 1 < len(ends) else _NEVER
+                right = self.rank[starts[k + 1]] if k + 1 < len(starts) else _NEVER
+                across = self.rank.get(ends[i] + starts[k], _NEVER)
+                # Of equal ranks the left one merges first.
+                if across < left and across <= right and across != _NEVER:
+                    break
+                if left == right == _NEVER:
+                    break
+                i, k = (i + 1, k) if left <= right else (i, k + 1)
+            self.apart[one, two] = across == _NEVER or not (across < left and across <= right)
+        return self.apart[one, two]
+
+    def count(self, word: str) -> tuple[int, bool]:
+        """The tokens of a word, and whether its ``▁`` is one of them."""
+        tokens, last = [-1] * (len(word) + 1), [""] * (len(word) + 1)
+        alone, tokens[0], done = [False] * (len(word) + 1), 0, 0
+
+        def close(end: int) -> None:
+            for i in range(done, end):
+                if word[i] not in self.single:
+                    tokens[i + 1], alone[i + 1] = tokens[i] + len(word[i].encode()), alone[i]
+
+        for end, (size, _) in self.matches(word):
+            if done < end:
+                close(end)
+                done = end
+            start, piece = end + 1 - size, word[end + 1 - size : end + 1]
+            if tokens[end + 1] >= 0 or tokens[start] < 0 or not self._edges(piece):
+                continue
+            if not last[start] or self._stay_apart(last[start], piece):
+                tokens[end + 1], last[end + 1] = tokens[start] + 1, piece
+                alone[end + 1] = alone[start] or piece == "▁"
+        close(len(word))
+        return tokens[-1], alone[-1]
+
+    def _run(self, spaces: int) -> int:
+        """Tokens of a run of ``▁``, which merges from the left."""
+        if spaces not in self.runs:
+            sizes: list[int] = []
+            for _ in range(spaces):
+                sizes.append(1)
+                while len(sizes) > 1 and "▁" * (sizes[-1] + sizes[-2]) in self.rank:
+                    sizes[-2:] = [sizes[-1] + sizes[-2]]
+            self.runs[spaces] = len(sizes)
+        return self.runs[spaces]
+
+    def of_texts(self, texts: pa.Array) -> np.ndarray:
+        """Tokens of each text; a null or empty text has none."""
+        spaced = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "▁", " ")
+        words = pc.split_pattern(spaced, " ")
+        numbered = words.flatten().dictionary_encode()
+        if len(self.known) > _MAX_REMEMBERED:
+            self.known.clear()
+            self.apart.clear()
+        distinct = numbered.dictionary.to_pylist()
+        for word in distinct:
+            if word not in self.known:
+                self.known[word] = self.count("▁" + word) if word else (1, True)
+        found = np.array([self.known[word] for word in distinct], np.int64).reshape(-1, 2)
+        number, text = numbered.indices.to_numpy(), np.repeat(np.arange(len(texts)), words.value_lengths().to_numpy())
+        tokens, alone, empty = found[number, 0], found[number, 1] == 1, np.array([not w for w in distinct], bool)[number]
+        # A mark that stands alone joins those before it, with nothing between them.
+        joins = np.append(False, empty[:-1] & (text[1:] == text[:-1]))[: len(text)]
+        opens = alone & ~joins
+        sizes, which = np.unique(np.bincount(np.cumsum(opens)[alone] - 1), return_inverse=True)
+        runs = np.array([self._run(int(size)) for size in sizes], np.int64)[which]
+        total = np.bincount(text, tokens - alone, len(texts)) + np.bincount(text[opens], runs, len(texts))
+        return np.where(pc.equal(spaced, "").to_numpy(zero_copy_only=False), 0, total.astype(np.int64))
+
+
+def count_tokens(docs: DataFrame, pieces: dict[str, float], merge_ranks: bool = False) -> DataFrame:
+    """``doc_id, n_tokens`` for every row of ``docs``.
+
+    ``merge_ranks`` says that the scores of ``pieces`` are those of a BPE
+    vocabulary.  A null or empty text has no tokens, repeated rows have equal
+    counts, and only ``doc_id`` and ``text`` are read.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(shared.value)
+        counter = (MergeCounter if merge_ranks else Counter)(shared.value)
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counter.of_texts(batch.column("text")))], ["doc_id", "n_tokens"]
@@ -124,4 +254,5 @@ def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
     """Token counts of the stored ``documents``."""
-    return count_tokens(read_table(spark, folder, "documents"), read_pieces(vocabulary_file))
+    docs = read_table(spark, folder, "documents")
+    return count_tokens(docs, read_pieces(vocabulary_file), has_merge_ranks(vocabulary_file))

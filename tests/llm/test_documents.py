@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 import corpus_pipeline
 from pricemill.llm import byte_bpe, line_dedup, near_duplicates, ngram_scores, passages, quality, token_counts
 
+from ..conftest import table_folder
 from .rows import ODD_TEXTS, documents, prose, words_of
 
 
@@ -158,6 +160,17 @@ def test_token_counts_equal_the_tokenizer(spark):
     assert {r.doc_id: r.n_tokens for r in rows} == {i: len(unigram.encode(t or "").ids) for i, t in enumerate(texts)}
 
 
+def test_token_counts_of_a_merge_vocabulary_equal_its_tokenizer(spark):
+    texts = [*ODD_TEXTS, "  a  b ", "▁a▁", "龘龘 abab ababa", " \t  x\n\n    return  -1 ", "   梦  龘 é", "aaaaaaa bbbbbbbb 1000000", " " * 75]
+    texts += ["def f(x):\n        return [i**2 for i in x]  # squares", *(prose(i, 60).title() for i in range(20))]
+    docs = documents(spark, texts).select("doc_id", "text")
+    docs = docs.union(spark.read.parquet(table_folder("sf0.01") + "/documents.parquet").selectExpr("doc_id + 1000", "text"))
+    tokenizer = sentencepiece.SentencePieceProcessor(model_file=token_counts.model_path())
+    rows = token_counts.count_tokens(docs, token_counts.read_pieces(), token_counts.has_merge_ranks()).collect()
+    want = dict(docs.collect())
+    assert {r.doc_id: r.n_tokens for r in rows} == {i: len(tokenizer.encode(t or "")) for i, t in want.items()}
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_ngram_scores_match_brute_force(spark, order):
     texts = [*ODD_TEXTS, *(prose(i % 7, 25 + i) for i in range(10))]
