@@ -18,7 +18,7 @@ from ..operators.bars import latest_bars
 from ..schema import DAILY_BARS_COLUMNS
 from ..streaming.bars import BARS
 from ..streaming.common import read_batches, write_batch
-from .arrivals import apply_arrivals, finished_batches, record_batch
+from .arrivals import apply_arrivals, copy_records
 
 PERIOD = "trade_period"
 PERIODS = ("month", "year")
@@ -61,5 +61,4 @@ def compact_bars(spark: SparkSession, state_path: str, new_path: str, period: st
     until its owner removes it.
     """
     merge_bars(current_bars(spark, state_path), new_path, 0, period)
-    for batch_id, span in finished_batches(spark, state_path).items():
-        record_batch(spark, new_path, batch_id, span)
+    copy_records(spark, state_path, new_path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import finite_or_null, is_finite
@@ -28,6 +28,8 @@ from .common import (
 BARS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DAILY_BARS_SCHEMA)
 RANGES = "ticker string, year int, low double, high double, difference double"
 MICROS_PER_DAY = 86_400_000_000
+# Beside the weekly volumes; Spark skips folders with a leading underscore.
+_CLOCK = "_latest_arrival"
 
 _AGG = {"avg": F.avg, "min": F.min, "max": F.max}
 
@@ -153,7 +155,8 @@ def stream_weekly_volume(
 
     A bar is late when it arrives after its week's end plus ``lateness_days``.
     Each batch publishes its own counts and sums, which add up on read.  So bars
-    may come in any order, and no state is kept.
+    may come in any order, and no state is kept.  It also notes the latest arrival
+    it read, which tells :func:`read_closed_weeks` the weeks that are complete.
     """
     check_lateness(lateness_days)
 
@@ -170,6 +173,7 @@ def stream_weekly_volume(
         )
         write_batch(counted, output_path, batch_id)
         write_batch(late, late_path, batch_id)
+        write_batch(batch.agg(F.unix_micros(F.max("received_at")).alias("latest")), f"{output_path}/{_CLOCK}", batch_id)
 
     run_available(start_available(bars, checkpoint, publish, output_mode="append"))
 
@@ -179,10 +183,28 @@ def read_weekly_volume(spark: SparkSession, output_path: str) -> DataFrame:
     return parts.groupBy("ticker", "week").agg(F.sum("bars").alias("bars"), F.sum("volume").alias("volume"))
 
 
-def closed_weeks(weekly: DataFrame, lateness_days: int, now: dt.datetime) -> DataFrame:
-    """The weeks that can no longer change, because a bar arriving at ``now`` would be late."""
-    closes = (F.unix_date("week") + 7 + check_lateness(lateness_days)).cast("long") * MICROS_PER_DAY
-    return weekly.where(closes < F.unix_micros(F.lit(now)))
+def _closes(lateness_days: int) -> Column:
+    return (F.unix_date("week") + 7 + check_lateness(lateness_days)).cast("long") * MICROS_PER_DAY
+
+
+def _latest_arrival(spark: SparkSession, output_path: str) -> Column:
+    clock = read_batches(spark, f"{output_path}/{_CLOCK}", "latest long").agg(F.max("latest")).first()[0]
+    return F.lit(clock).cast("long")
+
+
+def read_closed_weeks(spark: SparkSession, output_path: str, lateness_days: int) -> DataFrame:
+    """The weeks for which any further arrival would be late.
+
+    A bar that came in time but is read afterwards still corrects its week.
+    """
+    closed = _closes(lateness_days) < _latest_arrival(spark, output_path)
+    return read_weekly_volume(spark, output_path).where(closed)
+
+
+def read_open_weeks(spark: SparkSession, output_path: str, lateness_days: int) -> DataFrame:
+    """The weeks that are not closed yet, as far as their bars have come."""
+    closed = _closes(lateness_days) < _latest_arrival(spark, output_path)
+    return read_weekly_volume(spark, output_path).where(~F.coalesce(closed, F.lit(False)))
 
 
 def read_late_bars(spark: SparkSession, late_path: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pricemill.streaming.common import stream_parquet
 
 from .compare import as_multiset
 from .conftest import table_folder
+from .fixtures import bar_row, bars_df
 
 
 def rows(df):
@@ -99,11 +100,25 @@ def test_weekly_volume_counts_every_bar_in_any_order(spark, scratch, bars):
                     lambda s: SB.stream_weekly_volume(s, 7, f"{scratch}/w", f"{scratch}/late", f"{scratch}/cp"))
     weekly = SB.read_weekly_volume(spark, f"{scratch}/w")
     assert weekly.agg(F.sum("bars")).first()[0] + SB.read_late_bars(spark, f"{scratch}/late").count() == bars.count()
-    week = weekly.agg(F.max("week")).first()[0]
-    one = weekly.where(F.col("week") == F.lit(week))
-    closing = dt.datetime.combine(week, dt.time(), dt.timezone.utc) + dt.timedelta(days=14)
-    assert SB.closed_weeks(one, 7, closing).count() == 0
-    assert SB.closed_weeks(one, 7, closing + dt.timedelta(microseconds=1)).count() == one.count() > 0
+
+
+def test_closed_weeks_stand_apart_and_take_corrections(spark, scratch):
+    monday = dt.date(2024, 1, 1)
+
+    def read(*rows):
+        day = lambda i: dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(i)
+        bars = [bar_row("KA", monday + dt.timedelta(d), 1, 1, 1, volume=v, received=day(r)) for d, r, v in rows]
+        bars_df(spark, bars).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        SB.stream_weekly_volume(stream_parquet(spark, f"{scratch}/in", DAILY_BARS_SCHEMA), 7, f"{scratch}/w", f"{scratch}/late", f"{scratch}/cp")
+        weeks = [f(spark, f"{scratch}/w", 7).orderBy("week").collect() for f in (SB.read_closed_weeks, SB.read_open_weeks)]
+        return [[((r.week - monday).days // 7, r.bars, r.volume) for r in found] for found in weeks]
+
+    # The first week closes two weeks after its Monday.
+    assert read((0, 1, 5.0), (8, 14, 7.0)) == [[], [(0, 1, 5.0), (1, 1, 7.0)]]
+    assert read((9, 15, 2.0)) == [[(0, 1, 5.0)], [(1, 2, 9.0)]]
+    # In time, but read late; then one that came too late.
+    assert read((3, 13, 1.0)) == [[(0, 2, 6.0)], [(1, 2, 9.0)]]
+    assert read((3, 16, 50.0)) == [[(0, 2, 6.0)], [(1, 2, 9.0)]]
 
 
 def test_streams_without_a_result_read_as_empty(spark, scratch, bars):
