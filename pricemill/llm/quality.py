@@ -135,23 +135,29 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def _weighed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each feature of each text with its share of the text's features of that kind.
+
+    Texts are taken a slice at a time, since their n-grams need many times their size.
+    """
+    size, at = 1 << FEATURE_BITS, 0
+    columns: tuple[list[np.ndarray], ...] = ([], [], [])
+    for piece in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        held = as_bytes(piece.column("text"))
+        found = find_words(held)
+        for feature, row in features(held, found, fingerprints(held, found)):
+            key, times = np.unique(row * size + feature, return_counts=True)
+            many = np.maximum(np.bincount(row, minlength=piece.num_rows), 1)
+            for column, part in zip(columns, (key % size, key // size + at, times / many[key // size])):
+                column.append(part)
+        at += piece.num_rows
+    return tuple(np.concatenate(column) if column else np.empty(0, np.int64) for column in columns)
+
+
 def fit(texts: pa.Array, good: np.ndarray) -> Model:
     """Fit on the first ``_FIT_SHARE`` of the rows and calibrate on the rest."""
-    held = as_bytes(texts)
-    found = find_words(held)
-    parts = features(held, found, fingerprints(held, found))
-    n, cut = len(good), int(len(good) * _FIT_SHARE)
-    size = 1 << FEATURE_BITS
-    feature, row, value = [], [], []
-    for f, r in parts:
-        key, times = np.unique(r * size + f, return_counts=True)
-        many = np.maximum(np.bincount(r, minlength=n), 1)
-        feature.append(key % size)
-        row.append(key // size)
-        value.append(times / many[key // size])
-    feature, row, value = map(np.concatenate, (feature, row, value))
-    fitted = row < cut
-    f, r, v = feature[fitted], row[fitted], value[fitted]
+    cut, size = int(len(good) * _FIT_SHARE), 1 << FEATURE_BITS
+    f, r, v = _weighed_features(texts[:cut])
     # Both classes weigh the same, whatever their numbers.
     share = good[:cut].mean()
     balance = np.where(good[:cut], 0.5 / share, 0.5 / (1 - share)) / cut
@@ -161,8 +167,9 @@ def fit(texts: pa.Array, good: np.ndarray) -> Model:
         slope = np.append(np.bincount(f, v * wrong[r], minlength=size), wrong.sum())
         gathered += slope**2
         weights -= 0.5 * slope / np.sqrt(gathered)
-    score = np.bincount(row, value * weights[feature], minlength=n) + weights[-1]
-    return Model(weights.astype(np.float32), *_calibrate(score[cut:], good[cut:]))
+    f, r, v = _weighed_features(texts[cut:])
+    score = np.bincount(r, v * weights[f], minlength=len(good) - cut) + weights[-1]
+    return Model(weights.astype(np.float32), *_calibrate(score, good[cut:]))
 
 
 def _calibrate(score: np.ndarray, good: np.ndarray) -> tuple[float, float]:
