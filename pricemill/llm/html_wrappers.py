@@ -12,10 +12,11 @@ other into a wrapper, a regular expression without alternatives:
 Wrappers merge like pages do.  Every task merges its own pages first, so a host
 with a third of all pages sends one wrapper per task.
 
-Menus, headers, footers, sidebars, notices, adverts, forms and comments are told
-by their element or its class, id or role.  Where a page has an ``article`` or
-``main`` element, its remaining blocks are the text.  Elsewhere the text slots
-are, and template text is left out.
+The wrapper decides on every page: text slots stay and template text goes, also
+within an ``article`` or ``main`` element, where it is an advert or a notice.
+Elements for menus, headers, footers and the like are left out.  Names in a
+class, id or role are hints to such elements.  They don't count on an element
+that holds the page's main one.
 """
 
 from __future__ import annotations
@@ -68,6 +69,20 @@ _LABELLED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^
 _WHITE = re.compile(r"\s+")
 
 
+# Elements that hold other blocks.  Elsewhere only a whole name is a hint: a
+# "share-price" paragraph is no share button.
+_HOLDERS = frozenset("div section ul ol dl table span header footer aside".split())
+_NONE, _PART, _NAME, _ELEMENT = range(4)
+
+
+class Element(NamedTuple):
+    """An open element; ``out`` says what rules it out, if anything does."""
+
+    name: str
+    out: int
+    number: int
+
+
 class Block(NamedTuple):
     """One block of text: the elements around it, and whether these rule it out or in."""
 
@@ -77,36 +92,69 @@ class Block(NamedTuple):
     in_article: bool
 
 
-def _labels(attributes: str) -> set[str]:
-    found = ("".join(m.groups("")) for m in _LABELLED.finditer(attributes))
-    return {part for value in found for part in re.split(r"[^a-z0-9]+", value.lower())}
+def _hint(name: str, attributes: str) -> int:
+    """Whether a class, id or role names a part beside the main text, in whole or in part."""
+    found = " ".join("".join(m.groups("")) for m in _LABELLED.finditer(attributes)).lower().split()
+    if not LABELS.isdisjoint(found):
+        return _NAME
+    if name in _HOLDERS and not LABELS.isdisjoint(part for value in found for part in re.split(r"[^a-z0-9]+", value)):
+        return _PART
+    return _NONE
+
+
+def _judged(found: list[tuple[str, str, tuple[Element, ...]]]) -> list[Block]:
+    """Blocks from their path, text and telling elements, once the whole page is known."""
+    sizes: dict[int, int] = {}
+    total = 0
+    for _, text, around in found:
+        if all(e.out != _ELEMENT for e in around):
+            total += len(text)
+            for e in around:
+                sizes[e.number] = sizes.get(e.number, 0) + len(text)
+    articles = {e.number for _, _, around in found for e in around if e.name in ("article", "main")}
+    largest = max(articles, key=lambda number: (sizes.get(number, 0), number), default=None)
+    excused: set[int] = set()
+    for _, _, around in found:
+        numbers = [e.number for e in around]
+        if largest in numbers:
+            excused.update(numbers[: numbers.index(largest) + 1])
+        elif largest is None:
+            excused.update(e.number for e in around if e.out == _PART and 2 * sizes.get(e.number, 0) > total)
+    return [
+        Block(
+            path,
+            text,
+            any(e.out == _ELEMENT or e.out != _NONE and e.number not in excused for e in around),
+            any(e.number in articles for e in around),
+        )
+        for path, text, around in found
+    ]
 
 
 def read_blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order, with character references decoded."""
     page = page or ""
-    blocks: list[Block] = []
-    open_elements: list[tuple[str, bool]] = []
+    found: list[tuple[str, str, tuple[Element, ...]]] = []
+    open_elements: list[Element] = []
     held: list[str] = []
 
     def end_block() -> None:
         text = _WHITE.sub(" ", html.unescape("".join(held))).strip()
         held.clear()
         if text:
-            names = [name for name, _ in open_elements if name in BLOCKS]
-            left_out = any(out for _, out in open_elements)
-            blocks.append(Block("/".join(names), text, left_out, "article" in names or "main" in names))
+            path = "/".join(e.name for e in open_elements if e.name in BLOCKS)
+            found.append((path, text, tuple(e for e in open_elements if e.out or e.name in ("article", "main"))))
 
     def close(at: int) -> None:
-        if any(name in BLOCKS or out for name, out in open_elements[at:]):
+        if any(e.name in BLOCKS or e.out for e in open_elements[at:]):
             end_block()
         del open_elements[at:]
 
     def last(names: set[str], until: set[str]) -> int | None:
         for i in range(len(open_elements) - 1, -1, -1):
-            if open_elements[i][0] in names:
+            if open_elements[i].name in names:
                 return i
-            if open_elements[i][0] in until:
+            if open_elements[i].name in until:
                 return None
         return None
 
@@ -123,9 +171,10 @@ def read_blocks(page: str | None) -> list[Block]:
                 close(opened)
             continue
         if name in VOID:
-            held.append(" ")
             if name == "hr":
                 end_block()
+            elif name != "wbr":
+                held.append(" ")
             continue
         if name in BLOCKS:
             paragraph = last({"p"}, {"td", "th", "button", "object"})
@@ -136,13 +185,13 @@ def read_blocks(page: str | None) -> list[Block]:
             before = last(same, set(_SIBLINGS[name].split()))
             if before is not None:
                 close(before)
-        left_out = name in LEFT_OUT or bool(m[4]) and name not in ("html", "body") and bool(_labels(m[4]) & LABELS)
-        if name in BLOCKS or left_out:
+        out = _ELEMENT if name in LEFT_OUT else _hint(name, m[4]) if m[4] and name not in ("html", "body") else _NONE
+        if name in BLOCKS or out:
             end_block()
-        open_elements.append((name, left_out))
+        open_elements.append(Element(name, out, m.start()))
     held.append(page[at:])
     end_block()
-    return blocks
+    return _judged(found)
 
 
 class Item(NamedTuple):
@@ -211,20 +260,28 @@ def merge(wrapper: list[Item], other: list[Item]) -> list[Item]:
     return merged
 
 
-def main_text(blocks: list[Block], wrapper: list[Item]) -> str:
-    """The blocks that belong to the text, joined by an empty line."""
-    told = [b for b in blocks if not b.left_out]
-    if any(b.in_article for b in told):
-        return "\n\n".join(b.text for b in told if b.in_article)
-    template = set()
+def template_places(wrapper: list[Item], items: list[Item]) -> set[int]:
+    """The items of a page that hold template text: the same on at least ``MIN_PAGES``
+    pages, and on more than half of the host's."""
+    if all(item.text is not None for item in wrapper):
+        return set()
+    least = max(MIN_PAGES, max(item.pages for item in wrapper) // 2 + 1)
+    fixed = [item.text is not None and item.pages >= least for item in wrapper]
+    return {k for i, k in align(wrapper, items) if i is not None and k is not None and fixed[i]} if any(fixed) else set()
+
+
+def main_text(blocks: list[Block], wrapper: list[Item], known: dict[tuple[str, ...], set[int]] | None = None) -> str:
+    """The blocks that belong to the text, joined by an empty line.
+
+    ``known`` remembers the template places of pages built alike.
+    """
     items, place = fold(blocks)
-    if any(item.text is None for item in wrapper):
-        template = {
-            k
-            for i, k in align(wrapper, items)
-            if i is not None and k is not None and wrapper[i].text is not None and wrapper[i].pages >= MIN_PAGES
-        }
-    return "\n\n".join(b.text for b, k in zip(blocks, place) if not b.left_out and k not in template)
+    known, shape = {} if known is None else known, tuple(item.path for item in items)
+    if shape not in known:
+        known[shape] = template_places(wrapper, items)
+    told = [b for b, k in zip(blocks, place) if not b.left_out and k not in known[shape]]
+    inside = [b for b in told if b.in_article]
+    return "\n\n".join(b.text for b in inside or told)
 
 
 def _merge_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -262,13 +319,13 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    known: dict[str, list[Item]] = {}
+    known: dict[str | None, tuple[list[Item], dict]] = {}
     for batch in batches:
         texts = []
         for page, wrapper in zip(batch["html"], batch["wrapper"]):
             if wrapper not in known:
-                known[wrapper] = [Item(*item) for item in json.loads(wrapper)] if wrapper else []
-            texts.append(main_text(read_blocks(page), known[wrapper]))
+                known[wrapper] = [Item(*item) for item in json.loads(wrapper)] if wrapper else [], {}
+            texts.append(main_text(read_blocks(page), *known[wrapper]))
         yield batch[["page_id", "url"]].assign(text=texts)
 
 

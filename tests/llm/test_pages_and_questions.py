@@ -70,3 +70,28 @@ def test_main_text_without_the_page_around_it(spark):
     assert rows[1].text == rows[2].text == "" and rows[1].n_chars == 0
     # The same words on every page of a host belong to its template.
     assert all(rows[3 + i].text == f"Story {i}\n\n{prose(i, 9)}" for i in range(8))
+
+
+def test_class_names_never_cost_an_article(spark):
+    text = prose(1, 30)
+    pages = [
+        f"<div class='content with-sidebar'><article><p>{text}</p></article></div><div class=sidebar>Side</div>",
+        f"<article class='post no-comments'><p>{text}</p><div class=comment-list><article class=comment>First!</article></div></article>",
+        f"<div class='content with-sidebar'><p>{text}</p></div><div class=site-footer>Foot</div>",
+        f"<main><p class='share-price'>{text}</p><p class=advert>Buy</p></main>",
+        f"<main><p>{text[:9]}<wbr>{text[9:]}</p></main>",
+    ]
+    df = spark.createDataFrame([(i, f"http://h{i}.org/", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(df).collect()} == {i: text for i in range(5)}
+
+
+def test_the_wrapper_decides_within_articles(spark):
+    def page(i, own):
+        return f"<article><h1>Story {i}</h1><div>{prose(i, 4) if own else 'Try our new soap today'}</div><p>{prose(i, 20)}</p></article>"
+
+    # The same block is an advert on one host and text on the other.
+    rows = [(i + 100 * own, f"http://{'ab'[own]}.org/{i}", page(i, own)) for own in (0, 1) for i in range(8)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(8):
+        assert got[i] == f"Story {i}\n\n{prose(i, 20)}"
+        assert got[i + 100] == f"Story {i}\n\n{prose(i, 4)}\n\n{prose(i, 20)}"
