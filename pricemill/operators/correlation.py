@@ -83,10 +83,19 @@ def _block_pair_links(threshold: float, min_days: int):
     return links
 
 
-def correlated_pairs(returns: DataFrame, threshold: float = 0.8, min_days: int = 60, block_tickers: int = BLOCK_TICKERS) -> DataFrame:
+def correlated_pairs(
+    returns: DataFrame,
+    threshold: float = 0.8,
+    min_days: int = 60,
+    block_tickers: int = BLOCK_TICKERS,
+    tickers: int | None = None,
+) -> DataFrame:
     """Every ticker pair whose returns correlate at ``threshold`` or more over
-    at least ``min_days`` common days, found block pair by block pair."""
-    tickers = returns.select("ticker").distinct().count()
+    at least ``min_days`` common days, found block pair by block pair.
+
+    ``tickers`` is their number, if known; it is counted from ``returns`` otherwise."""
+    if tickers is None:
+        tickers = returns.select("ticker").distinct().count()
     blocks = max(1, math.ceil(tickers / block_tickers))
     with_block = returns.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int"))
     # Send each series to the block pairs it takes part in: (own, other) for every block.
@@ -100,7 +109,9 @@ def correlated_pairs(returns: DataFrame, threshold: float = 0.8, min_days: int =
 
 def co_moving_ticker_groups(bars: DataFrame, threshold: float = 0.8, min_days: int = 60) -> DataFrame:
     """``ticker, group_id, size`` for every ticker with at least one link."""
-    links = correlated_pairs(daily_returns(bars), threshold, min_days)
+    # Counting the stored tickers reads one column and computes no returns.
+    tickers = bars.select("ticker").distinct().count()
+    links = correlated_pairs(daily_returns(bars), threshold, min_days, tickers=tickers)
     comps = connected_components(links, "src", "dst")
     sizes = comps.groupBy("component").agg(F.count("*").alias("size"))
     return comps.join(sizes, "component").select(

@@ -50,15 +50,21 @@ def duplicate_bar_keys(bars: DataFrame) -> DataFrame:
 
     ``versions`` counts distinct price tuples with null equal to null and NaN
     equal to NaN (a struct is never null, and grouping normalises NaN).
+
+    Equal copies are first added up, so that a key repeated very often is small
+    by the time its rows meet.  The distinct counts, which copy each row for
+    each of them, then see only the keys that occur more than once.
     """
+    copies = bars.groupBy("ticker", "trade_date", *_OHLC, "feed_file").agg(F.count("*").alias("n"))
+    per_key = F.sum("n").over(Window.partitionBy("ticker", "trade_date"))
     return (
-        bars.groupBy("ticker", "trade_date")
+        copies.withColumn("copies", per_key)
+        .where(F.col("copies") >= 2)
+        .groupBy("ticker", "trade_date", "copies")
         .agg(
-            F.count("*").alias("copies"),
             F.count_distinct(F.struct(*_OHLC)).alias("versions"),
             F.count_distinct("feed_file").alias("feeds"),
         )
-        .where(F.col("copies") >= 2)
     )
 
 

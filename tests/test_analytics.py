@@ -152,6 +152,23 @@ def test_anomaly_score_ranks_a_bad_bar_first(spark):
     assert top.trade_date == bad_day and top.score > 10
 
 
+def test_grown_stocks_are_not_anomalies(spark):
+    rng = np.random.default_rng(4)
+    price, rows = 1.0, []
+    for i in range(600):
+        price *= 1.01 + rng.normal(0, 0.002)  # about 400 times the first price in the end
+        rows.append(bar_row("G", DAY0 + dt.timedelta(days=i), price * 1.01, price * 0.99, price, volume=1000 + rng.normal(0, 50)))
+    day = DAY0 + dt.timedelta(days=300)
+    rows += [bar_row("G", day, 1.01, 0.99, 1.0, feed="a"), bar_row(None, day, 2.0, 1.0, 1.5), bar_row("N", day, None, None, None, volume=None)]
+    scored = M.bar_anomaly_scores(bars_df(spark, rows)).collect()
+    assert len(scored) == len(rows)
+    top = max(scored, key=lambda r: r.score or 0)
+    # 3 in logarithms below its neighbours, which lie 0.05 apart in the median.
+    assert (top.trade_date, top.close) == (day, 1.0) and top.score > 30
+    assert all(r.score < 6 for r in scored if r.ticker == "G" and r.trade_date != day)
+    assert {r.ticker: r.score for r in scored if r.ticker != "G"} == {None: 0.0, "N": None}
+
+
 def test_approx_distinct_and_quantiles_within_bounds(spark):
     bars = T.daily_bars(spark, table_folder("sf0.01"))
     exact = {r.year: r.n for r in bars.groupBy(F.year("trade_date").alias("year")).agg(F.count_distinct("ticker").alias("n")).collect()}

@@ -16,6 +16,7 @@ from pricemill.sinks import staging as SS
 from pricemill.sinks import text as ST
 from pricemill.sources.prices import scan_prices_csv
 from pricemill.sources.text import scan_text_paths
+from pricemill.streaming.common import write_batch
 
 from .fixtures import MALFORMED, edge_bars
 
@@ -118,6 +119,20 @@ def test_ingest_rerun_adds_nothing(spark, scratch):
     assert I.read_ingested(spark, table)[0].count() == len(valid) + 1
 
 
+def test_a_half_stored_ingest_counts_for_nothing(spark, scratch):
+    rows = [("f1", n, f"KA,2020-01-0{n},1,2,1,1.5") for n in (1, 2, 3)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    table = f"{scratch}/table"
+    I.ingest_price_lines(spark, lines.limit(0), table)
+    assert I.read_ingested(spark, table)[0].count() == 0
+    # What a run leaves that stops while its files are moved: some rows, but no record.
+    part = I.classify_lines(lines.limit(1)).select(*I.TYPED_COLUMNS, "line", "reason", "status")
+    write_batch(part, table, 5, ("status",))
+    assert I.read_ingested(spark, table)[0].count() == 0
+    I.ingest_price_lines(spark, lines, table)
+    assert sorted(r.line_no for r in I.read_ingested(spark, table)[0].collect()) == [1, 2, 3]
+
+
 def test_parse_lines_keeps_field_values(spark):
     df = spark.createDataFrame([("Z,2020-01-02, 1.5 ,2e1,-3,+4.25\r",)], "line string")
     r = parse_lines(df, "line", keep=()).collect()[0]
