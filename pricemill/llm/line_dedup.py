@@ -11,8 +11,9 @@ The steps are:
    third of all documents hold is spread over many tasks, and its runs are
    added up afterwards.
 3. Hashes found in enough documents go back to the documents that hold them,
-   as one compressed bitmap of kept lines per document.  Texts are not moved
-   until that bitmap is applied to them.
+   as one compressed bitmap of kept lines per document.  While they are few,
+   every task gets them all, so the lines stay where they are and a very common
+   one fills no task.  Texts are not moved until that bitmap is applied to them.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..runtime import broadcast_if_small, ensure_checkpoint_dir
 from ..sources.tables import read_table
 from .columns import free_name
 from .text import Runs, as_bytes, find_words, fingerprints, slices
@@ -139,8 +141,9 @@ def keep_bitmaps(
     ``keep`` is a zlib-compressed bitmap with one bit per line, in whole bytes
     up to the last line dropped.  With ``keep_first``, the first occurrence of a key stays.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     keys = line_keys(docs, min_key_chars)
-    dropped = keys.join(shared_lines(keys, min_documents), "hash")
+    dropped = keys.join(broadcast_if_small(shared_lines(keys, min_documents).checkpoint()), "hash")
     if keep_first:
         dropped = dropped.where("row_id != first_row or position != first_position")
     return (

@@ -54,6 +54,38 @@ def _attribute(tag: Column, name: str) -> Column:
     return F.replace(F.btrim(value, F.lit("\"' \t\r\n")), F.lit("&amp;"), F.lit("&"))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path without its ``.`` steps and without each ``..`` and the step before it."""
+
+    def step(taken: Column, name: Column) -> Column:
+        back = F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(1)))
+        return F.when(name == "..", back).when(name == ".", taken).otherwise(F.array_append(taken, name))
+
+    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+
+
+def resolve(url: Column, target: Column) -> Column:
+    """The full address that ``target`` names on the page at ``url``; null if it names none.
+
+    A target may be a full address, or one that starts at the scheme, the host,
+    the page's folder or its query.  An empty target or a mere fragment is the
+    page itself.
+    """
+    scheme = F.regexp_extract(url, r"(?s)^(.*?:)//", 1)
+    site = F.concat(scheme, F.lit("//"), url_host(url))
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(url), r"(?s)^/(.*/)", 1))
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    rest = F.regexp_extract(target, r"(?s)[?#].*", 0)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target))
+        .when(F.startswith(target, F.lit("//")), F.concat(scheme, target))
+        .when(F.startswith(target, F.lit("/")), F.concat(site, _without_dots(path), rest))
+        .when(F.startswith(target, F.lit("?")), F.concat(site, url_path(url), target))
+        .when(path == "", url)
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, path)), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``url, target`` for the canonical link and the redirect that a page's html declares."""
     tags = F.regexp_extract_all("html", F.lit(r"(?is)<(?:link|meta)\s[^>]*(?:canonical|refresh)[^>]*>"), F.lit(0))
@@ -63,13 +95,9 @@ def page_links(pages: DataFrame) -> DataFrame:
         F.lower(_attribute(tag, "http-equiv")) == "refresh", redirect
     )
     found = pages.select("url", F.explode(tags).alias("tag")).select("url", F.btrim(target).alias("target"))
-    scheme = F.regexp_extract("url", r"(?s)^(.*?:)//", 1)
-    absolute = (
-        F.when(F.col("target").contains("://"), F.col("target"))
-        .when(F.startswith("target", F.lit("//")), F.concat(scheme, "target"))
-        .when(F.startswith("target", F.lit("/")), F.concat(scheme, F.lit("//"), url_host(F.col("url")), "target"))
+    return found.select("url", resolve(F.col("url"), F.col("target")).alias("target")).where(
+        "url is not null and target is not null"
     )
-    return found.select("url", absolute.alias("target")).where("url is not null and target is not null")
 
 
 def address(url: Column) -> Column:

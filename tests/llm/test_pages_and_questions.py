@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pricemill.llm.decontaminate import contaminated, without_benchmark
 from pricemill.llm.html_wrappers import extract_text
-from pricemill.llm.url_filter import judge_urls, page_links
+from pricemill.llm.url_filter import judge_urls, page_links, resolve
 
 from .rows import ODD_TEXTS, documents, prose
 
@@ -55,6 +55,23 @@ def test_aliases_take_verdicts_and_allow_wins(spark):
     assert rows == {i: (rule, verdict) for i, (_, _, rule, verdict) in enumerate(pages)}
 
 
+def test_links_within_a_site_are_resolved(spark):
+    page = "http://A.org/x/y/1?q=2#top"
+    links = {
+        "2": "http://a.org/x/y/2", "./2?r=../3": "http://a.org/x/y/2?r=../3", "../2": "http://a.org/x/2",
+        "../../../../2#f": "http://a.org/2#f", "/2/./3": "http://a.org/2/3", "?q=3": "http://a.org/x/y/1?q=3",
+        "//b.org/2": "http://b.org/2", "https://b.org/a/../2": "https://b.org/a/../2", "": page, "#end": page,
+        "mailto:me": None, "y/2": "http://a.org/x/y/y/2",
+    }
+    rows = spark.createDataFrame([(page, t) for t in links] + [("http://a.org", "2")], "url string, target string")
+    got = {(r.url, r.target): r.to for r in rows.withColumn("to", resolve(F.col("url"), F.col("target"))).collect()}
+    assert got == {(page, t): to for t, to in links.items()} | {("http://a.org", "2"): "http://a.org/2"}
+
+    tied = [("http://a.org/x/1", '<link rel=canonical href="2">'), ("http://a.org/x/2", '<link rel=canonical href="//e.net/es/">')]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(tied)], "page_id long, url string, html string")
+    assert {r.verdict for r in judge_urls(pages, page_links(pages)).collect()} == {"block"}
+
+
 def test_main_text_without_the_page_around_it(spark):
     article = (
         "<html><body><nav><a href=/>Home</a></nav><div class='ad box'>Buy</div><article><h1>T &amp; U</h1>"
