@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .text import as_bytes, find_words, fingerprints, slices, windows, within_texts
+from .text import as_bytes, find_words, fingerprints, slices, windows
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 _BLOCK_BYTES = 8 << 20
 # With so many bytes of text to a cell, it holds about two million n-grams.
@@ -65,12 +65,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Values as bytes of equal weight side by side, which compress better."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Values as bytes of equal weight side by side, compressed, after their number of bytes."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(held: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(held, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    packed = pa.decompress(held[8:], int.from_bytes(held[:8], "little"), "zstd")
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
@@ -121,30 +123,44 @@ def _send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _own_counts(grams: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """How often each n-gram occurs in its own text."""
-    _, place, counts = np.unique(within_texts(grams, row), return_inverse=True, return_counts=True)
-    return counts[place]
+def _places(grams: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's place among the distinct ones, and how often its own text has it.
+
+    Texts must come one after the other for each length of n-gram.  One stable
+    sort then brings equal n-grams together, those of one text side by side.
+    """
+    order = np.argsort(grams, kind="stable")
+    gram, text = grams[order], row[order]
+    new = np.append(True, gram[1:] != gram[:-1])[: len(gram)]
+    run = np.cumsum(new | np.append(True, text[1:] != text[:-1])[: len(gram)]) - 1
+    place, own = np.empty_like(order), np.empty_like(order)
+    place[order] = np.cumsum(new) - 1
+    own[order] = np.bincount(run)[run]
+    return place, own
 
 
-def score_texts(
-    texts: pa.Array, totals: Callable[[np.ndarray], np.ndarray], n_words: int, order: int
-) -> tuple[np.ndarray, np.ndarray]:
+def score_texts(texts: pa.Array, totals: np.ndarray, n_words: int, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of words of each text and the sum of their log10 scores.
 
-    ``totals`` gives the corpus counts of n-grams, and ``n_words`` is the
-    corpus size.  A word that no other document has counts as seen once, one
-    backoff step below the known words.
+    ``totals`` holds the corpus counts of the distinct n-grams of all ``texts``,
+    in the order of their fingerprints, and ``n_words`` is the corpus size.  A
+    word that no other document has counts as seen once, one backoff step below
+    the known words.
     """
     words, row = _words(texts)
+    found = [windows(words, row, n) for n in range(1, order + 1)]
+    place, own = _places(np.concatenate([grams for grams, _ in found]), np.concatenate([row[first] for _, first in found]))
+    if place.max(initial=-1) + 1 != len(totals):
+        raise RuntimeError("the documents changed while they were scored")
+    elsewhere = np.maximum(totals.astype(np.int64)[place] - own, 0)
     many = np.bincount(row, minlength=len(texts))
     others = np.maximum(n_words - many[row], 1).astype(float)
     score = np.log10(BACKOFF / others)
-    context = others
-    for n in range(1, order + 1):
-        grams, first = windows(words, row, n)
+    context, done = others, 0
+    for n, (_, first) in enumerate(found, 1):
         count = np.zeros(len(words))
-        count[first + n - 1] = np.maximum(totals(grams).astype(float) - _own_counts(grams, row[first]), 0)
+        count[first + n - 1] = elsewhere[done : done + len(first)]
+        done += len(first)
         seen = count > 0
         if n > 1:
             # A shorter context costs one step only where a longer one exists.
@@ -162,13 +178,7 @@ def _score(n_words: int, order: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
         totals = np.concatenate([_unpack(a, np.uint64) for a in answers] or [np.empty(0, np.uint64)])
         for held in documents:
             for block in pa.ipc.open_stream(held):
-                words, row = _words(block.column("text"))
-                known = np.unique(np.concatenate([windows(words, row, n)[0] for n in range(1, order + 1)]))
-                if len(known) != len(totals):
-                    raise RuntimeError("the documents changed while they were scored")
-                many, score = score_texts(
-                    block.column("text"), lambda g: totals[np.searchsorted(known, g)], n_words, order
-                )
+                many, score = score_texts(block.column("text"), totals, n_words, order)
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id"), pa.array(many, pa.int64()), pa.array(score)],
                     ["doc_id", "n_words", "log10_score"],
