@@ -13,7 +13,7 @@ from pricemill.operators import approx as X
 from pricemill.operators import models as M
 from pricemill.operators import words as W
 from pricemill.operators.components import connected_components
-from pricemill.operators.correlation import co_moving_ticker_groups, daily_returns
+from pricemill.operators.correlation import co_moving_ticker_groups, correlated_pairs, daily_returns
 from pricemill.plans import incremental as INC
 from pricemill.operators import aggregates as A
 from pricemill.sources import tables as T
@@ -87,6 +87,16 @@ def test_co_moving_groups_match_brute_force(spark, block, monkeypatch):
     assert got["A"] == ("A", 3) and got["D"] == ("D", 2) and "F" not in got and "H" not in got
 
 
+def test_pairs_of_many_blocks_need_no_copies_of_the_returns(spark):
+    bars = closes_to_bars(spark, made_up_closes())
+    whole, parts = (correlated_pairs(daily_returns(bars), 0.5, 30, block_tickers=n) for n in (128, 2))
+    pairs = [{(*sorted((r.src, r.dst)), r.n, round(r.corr, 9)) for r in found.collect()} for found in (whole, parts)]
+    assert pairs[0] == pairs[1] and len(pairs[0]) == parts.count() > 3
+    # Each block is read where it is stored, not shuffled once for every other one.
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_returns_use_current_bars(spark):
     paths = {"A": np.array([100.0, 110.0, 99.0])}
     got = sorted((r.trade_date, round(r.r, 12)) for r in daily_returns(closes_to_bars(spark, paths)).collect())
