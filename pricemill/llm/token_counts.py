@@ -14,13 +14,16 @@ the pass carries the last piece instead: a piece may follow it if merging would
 leave the two apart.  At each character that holds for one piece alone, so the
 count is that of the merges.
 
-Words repeat, so each distinct word of a batch is counted once.
+Words repeat, so each distinct word of a batch is counted once.  Merges also never
+cross two characters that stand side by side in no piece, such as a letter and a
+comma, so a BPE word is cut there and its parts, which repeat more, are counted.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -67,16 +70,22 @@ def read_pieces(path: str | None = None) -> dict[str, float]:
     }
 
 
+def _matches(pieces: dict[str, object]) -> Callable[[str], Iterable[tuple[int, object]]]:
+    """Lists the last place and the value of each piece in a word."""
+    automaton = ahocorasick.Automaton()
+    for piece, value in pieces.items():
+        automaton.add_word(piece, value)
+    if not pieces:
+        return lambda word: ()
+    automaton.make_automaton()
+    return automaton.iter
+
+
 class Counter:
     """Counts the tokens of words over one vocabulary and remembers them."""
 
     def __init__(self, pieces: dict[str, float]):
-        self.automaton = ahocorasick.Automaton()
-        for piece, score in pieces.items():
-            self.automaton.add_word(piece, (len(piece), score))
-        if pieces:
-            self.automaton.make_automaton()
-        self.matches = self.automaton.iter if pieces else lambda word: ()
+        self.matches = _matches({piece: (len(piece), score) for piece, score in pieces.items()})
         self.single = {piece for piece in pieces if len(piece) == 1}
         self.unknown = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
         self.known: dict[str, int] = {}
@@ -124,7 +133,35 @@ class Counter:
         return np.where(pc.equal(spaced, "").to_numpy(zero_copy_only=False), 0, np.diff(total[ends]) - extra)
 
 
-class MergeCounter(Counter):
+def parts_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Cuts a word wherever no piece could hold the characters on both sides.
+
+    Characters that are neighbours in some piece are of one group, and so are
+    their neighbours; a part is a run of one group, or one character of none.
+    """
+    group: dict[str, set[str]] = {}
+    for one, two in {pair for piece in pieces for pair in zip(piece, piece[1:]) if "▁" not in pair}:
+        small, large = sorted((group.setdefault(one, {one}), group.setdefault(two, {two})), key=len)
+        if small is not large:
+            large |= small
+            group.update(dict.fromkeys(small, large))
+    groups = {id(held): held for held in group.values()}.values()
+    runs = ["[" + "".join(map(re.escape, sorted(held))) + "]+" for held in sorted(groups, key=len, reverse=True)]
+    return re.compile("|".join([*runs, "."]), re.DOTALL)
+
+
+class _Followers(dict):
+    """For each piece that may come after ``last``, what may follow that one in turn."""
+
+    def __init__(self, counter: MergeCounter, last: str):
+        self.counter, self.last = counter, last
+
+    def __missing__(self, piece: str) -> _Followers | None:
+        self[piece] = found = self.counter.follow(self.last, piece)
+        return found
+
+
+class MergeCounter:
     """Counts the tokens that merging the best-ranked neighbours leaves.
 
     Pieces hold a ``▁`` only as their first character or as a run of it, and runs
@@ -133,11 +170,16 @@ class MergeCounter(Counter):
     """
 
     def __init__(self, pieces: dict[str, float]):
-        super().__init__({p: s for p, s in pieces.items() if "▁▁" not in p})
+        self.matches = _matches({piece: piece for piece in pieces if "▁▁" not in piece})
+        self.single = {piece for piece in pieces if len(piece) == 1}
+        self.known: dict[str, int] = {}
         self.rank = {p: -s for p, s in pieces.items()}
         self.edges: dict[str, tuple[list[str], list[str]] | None] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.followers: dict[str, _Followers] = {}
+        self.opening = _Followers(self, "")
         self.runs: dict[int, int] = {}
+        self.cut = parts_pattern(pieces).findall
+        self.parts: dict[str, int] = {}
 
     def _edges(self, piece: str) -> tuple[list[str], list[str]] | None:
         """What stood first and last in a piece while it was merged; None if it never is."""
@@ -157,44 +199,64 @@ class MergeCounter(Counter):
 
     def _stay_apart(self, one: str, two: str) -> bool:
         """Whether no merge ever joins the end of ``one`` with the start of ``two``."""
-        if (one, two) not in self.apart:
-            ends, starts = self._edges(one)[1], self._edges(two)[0]
-            i = k = 0
-            while True:
-                left = self.rank[ends[i + 1]] if i + 1 < len(ends) else _NEVER
-                right = self.rank[starts[k + 1]] if k + 1 < len(starts) else _NEVER
-                across = self.rank.get(ends[i] + starts[k], _NEVER)
-                # Of equal ranks the left one merges first.
-                if across < left and across <= right and across != _NEVER:
-                    break
-                if left == right == _NEVER:
-                    break
-                i, k = (i + 1, k) if left <= right else (i, k + 1)
-            self.apart[one, two] = across == _NEVER or not (across < left and across <= right)
-        return self.apart[one, two]
+        ends, starts = self._edges(one)[1], self._edges(two)[0]
+        i = k = 0
+        while True:
+            left = self.rank[ends[i + 1]] if i + 1 < len(ends) else _NEVER
+            right = self.rank[starts[k + 1]] if k + 1 < len(starts) else _NEVER
+            across = self.rank.get(ends[i] + starts[k], _NEVER)
+            # Of equal ranks the left one merges first.
+            if across < left and across <= right and across != _NEVER:
+                return False
+            if left == right == _NEVER:
+                return True
+            i, k = (i + 1, k) if left <= right else (i, k + 1)
+
+    def follow(self, last: str, piece: str) -> _Followers | None:
+        """What may follow ``piece``, or None if it can't stand after ``last``."""
+        if not self._edges(piece) or last and not self._stay_apart(last, piece):
+            return None
+        if piece not in self.followers:
+            self.followers[piece] = _Followers(self, piece)
+        return self.followers[piece]
 
-    def count(self, word: str) -> tuple[int, bool]:
-        """The tokens of a word, and whether its ``▁`` is one of them."""
-        tokens, last = [-1] * (len(word) + 1), [""] * (len(word) + 1)
-        alone, tokens[0], done = [False] * (len(word) + 1), 0, 0
+    def count(self, word: str) -> int:
+        """Twice the tokens of a word, and one more if its ``▁`` is one of them."""
+        after: list[_Followers | None] = [None] * (len(word) + 1)
+        after[0], tokens, done = self.opening, [0] * (len(word) + 1), 0
+        covered = self.single.issuperset(word)
 
         def close(end: int) -> None:
+            """Write characters that are no pieces as their bytes."""
             for i in range(done, end):
                 if word[i] not in self.single:
-                    tokens[i + 1], alone[i + 1] = tokens[i] + len(word[i].encode()), alone[i]
+                    after[i + 1], tokens[i + 1] = self.opening, tokens[i] + 2 * len(word[i].encode())
 
-        for end, (size, _) in self.matches(word):
-            if done < end:
+        for end, piece in self.matches(word):
+            if not covered and done < end:
                 close(end)
                 done = end
-            start, piece = end + 1 - size, word[end + 1 - size : end + 1]
-            if tokens[end + 1] >= 0 or tokens[start] < 0 or not self._edges(piece):
-                continue
-            if not last[start] or self._stay_apart(last[start], piece):
-                tokens[end + 1], last[end + 1] = tokens[start] + 1, piece
-                alone[end + 1] = alone[start] or piece == "▁"
-        close(len(word))
-        return tokens[-1], alone[-1]
+            end += 1
+            if after[end] is None:
+                start = end - len(piece)
+                before = after[start]
+                if before is not None and (found := before[piece]) is not None:
+                    after[end] = found
+                    tokens[end] = tokens[start] + (3 if piece == "▁" else 2)
+        if not covered:
+            close(len(word))
+        return tokens[-1]
+
+    def _of_word(self, word: str) -> int:
+        """As ``count``, with a ``▁`` before the word, part by part."""
+        first, *others = self.cut(word)
+        total = 0
+        for part in ("▁" + first, *others):
+            found = self.parts.get(part)
+            if found is None:
+                found = self.parts[part] = self.count(part)
+            total += found
+        return total
 
     def _run(self, spaces: int) -> int:
         """Tokens of a run of ``▁``, which merges from the left."""
@@ -214,14 +276,17 @@ class MergeCounter(Counter):
         numbered = words.flatten().dictionary_encode()
         if len(self.known) > _MAX_REMEMBERED:
             self.known.clear()
-            self.apart.clear()
+        if len(self.parts) > _MAX_REMEMBERED:
+            self.parts.clear()
+            self.followers.clear()
+            self.opening.clear()
         distinct = numbered.dictionary.to_pylist()
         for word in distinct:
             if word not in self.known:
-                self.known[word] = self.count("▁" + word) if word else (1, True)
-        found = np.array([self.known[word] for word in distinct], np.int64).reshape(-1, 2)
+                self.known[word] = self._of_word(word) if word else 3
+        found = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         number, text = numbered.indices.to_numpy(), np.repeat(np.arange(len(texts)), words.value_lengths().to_numpy())
-        tokens, alone, empty = found[number, 0], found[number, 1] == 1, np.array([not w for w in distinct], bool)[number]
+        tokens, alone, empty = found[number] >> 1, found[number] & 1 == 1, np.array([not w for w in distinct], bool)[number]
         # A mark that stands alone joins those before it, with nothing between them.
         joins = np.append(False, empty[:-1] & (text[1:] == text[:-1]))[: len(text)]
         opens = alone & ~joins

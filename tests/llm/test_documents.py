@@ -171,6 +171,12 @@ def test_token_counts_of_a_merge_vocabulary_equal_its_tokenizer(spark):
     assert {r.doc_id: r.n_tokens for r in rows} == {i: len(tokenizer.encode(t or "")) for i, t in want.items()}
 
 
+def test_words_are_cut_only_where_no_piece_reaches():
+    cut = token_counts.parts_pattern(["▁", "▁a", "▁-", "ab", "bc", "--", "-]", "x", "^", "é"]).findall
+    assert cut("abcab--]-xx^é\n龘ca") == ["abcab", "--]-", "x", "x", "^", "é", "\n", "龘", "ca"]
+    assert token_counts.parts_pattern([]).findall("ab") == ["a", "b"]
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_ngram_scores_match_brute_force(spark, order):
     texts = [*ODD_TEXTS, *(prose(i % 7, 25 + i) for i in range(10))]
