@@ -61,52 +61,71 @@ def _by_frequency(numbered: pa.DictionaryArray) -> pa.DictionaryArray:
     return pa.DictionaryArray.from_arrays(pa.array(place[numbers]), numbered.dictionary.take(pa.array(order)))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, pa.DictionaryArray]]:
-    """Each batch with its words numbered, and a name made from what it holds."""
-    for batch in batches:
-        if batch.num_rows:
-            words = batch.column("words")
-            numbered = _by_frequency(words.flatten().dictionary_encode())
-            held = hashlib.blake2b(digest_size=8)
-            for part in (batch.column("doc_id").fill_null(-1), words.value_lengths().fill_null(0), numbered.indices):
-                held.update(np.ascontiguousarray(part.to_numpy(zero_copy_only=False)))
-            for part in as_bytes(numbered.dictionary):
-                held.update(np.ascontiguousarray(part))
-            yield int.from_bytes(held.digest(), "little", signed=True), batch, numbered
-
-
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, _, numbered in _blocks(batches):
-        words = numbered.dictionary
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32)), words],
-            ["block", "number", "word"],
-        )
-
-
-def _numbered_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _numbered(batch: pa.RecordBatch) -> tuple[int, pa.DictionaryArray]:
+    """A batch's words, numbered, and a name for the block made from what it holds."""
+    words = batch.column("words")
+    numbered = _by_frequency(words.flatten().dictionary_encode())
+    held = hashlib.blake2b(digest_size=8)
+    for part in (batch.column("doc_id").fill_null(-1), words.value_lengths().fill_null(0), numbered.indices):
+        held.update(np.ascontiguousarray(part.to_numpy(zero_copy_only=False)))
+    for part in as_bytes(numbered.dictionary):
+        held.update(np.ascontiguousarray(part))
+    return int.from_bytes(held.digest(), "little", signed=True), numbered
+
+
+def _by_block(
+    make: Callable[[pa.RecordBatch], pa.RecordBatch],
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``make`` to each batch with rows.
+
+    A block takes many times what is returned of it.  Arrow would keep that
+    memory for as long as the Python process waits for further tasks.
+    """
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield make(batch)
+            del batch
+            pa.default_memory_pool().release_unused()
+
+    return blocks
+
+
+@_by_block
+def _distinct_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+    block, numbered = _numbered(batch)
+    words = numbered.dictionary
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32)), words],
+        ["block", "number", "word"],
+    )
+
+
+@_by_block
+def _numbered_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
     """One row per block: its documents as lists of word numbers, compressed."""
-    for block, batch, numbered in _blocks(batches):
-        sizes = batch.column("words").value_lengths().fill_null(0).to_numpy()
-        ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-        documents = pa.Table.from_arrays(
-            [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), numbered.indices)], ["doc_id", "numbers"]
-        )
-        sink = pa.BufferOutputStream()
-        pq.write_table(
-            documents,
-            sink,
-            compression="zstd",
-            use_dictionary=False,
-            column_encoding={"doc_id": "PLAIN", "numbers.list.element": "BYTE_STREAM_SPLIT"},
-        )
-        yield pa.RecordBatch.from_pydict(
-            {
-                "block": pa.array([block], pa.int64()),
-                "number": pa.array([-1], pa.int32()),
-                "held": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-            }
-        )
+    block, numbered = _numbered(batch)
+    sizes = batch.column("words").value_lengths().fill_null(0).to_numpy()
+    ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+    documents = pa.Table.from_arrays(
+        [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), numbered.indices)], ["doc_id", "numbers"]
+    )
+    sink = pa.BufferOutputStream()
+    pq.write_table(
+        documents,
+        sink,
+        compression="zstd",
+        use_dictionary=False,
+        column_encoding={"doc_id": "PLAIN", "numbers.list.element": "BYTE_STREAM_SPLIT"},
+    )
+    return pa.RecordBatch.from_pydict(
+        {
+            "block": pa.array([block], pa.int64()),
+            "number": pa.array([-1], pa.int32()),
+            "held": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+        }
+    )
 
 
 def _encode_words(ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -176,6 +195,8 @@ def _assemble(kind: type) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                     words.append(held.filter(pa.array(new)))
                     reached = int(number[-1]) + 1
         yield from _written(documents, words, kind)
+        del documents, words
+        pa.default_memory_pool().release_unused()
 
     return assemble
 

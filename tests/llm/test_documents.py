@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -150,6 +151,20 @@ def test_byte_bpe_equals_the_tokenizer_and_round_trips(spark):
     assert byte_bpe.encode(empty(spark), ranks).count() == 0
 
 
+@pytest.mark.parametrize("make", [byte_bpe._distinct_words, byte_bpe._numbered_documents])
+def test_blocks_keep_no_memory_while_the_next_is_read(make):
+    held = []
+
+    def batches():
+        for i in range(3):
+            held.append(pa.total_allocated_bytes())
+            yield pa.RecordBatch.from_pydict({"doc_id": list(range(100)), "words": [["a", f" {i}"]] * 100})
+        held.append(pa.total_allocated_bytes())
+
+    assert sum(1 for _ in map(len, make(batches()))) == 3
+    assert len(set(held)) == 1
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     texts = [*ODD_TEXTS, "  a  b ", "▁a▁", "龘龘 abab ababa", *(prose(i, 30) for i in range(5))]
     pieces = {"▁": -3.0, "▁a": -2.0, "a": -1.0, "b": -1.0, "ab": -2.0, "ba": -2.0, "aba": -3.0, "▁ba": -3.0, "ra": -4.0}
