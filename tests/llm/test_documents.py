@@ -253,6 +253,14 @@ def test_a_passage_is_found_where_its_phrases_are_common(spark):
     assert {(r.doc_id, r.other_id) for r in rows} == {(673, 672)}
 
 
+def test_a_passage_is_found_where_earlier_documents_hold_only_parts_of_it(spark):
+    shared = [prose(5000 + i, 50).split(" ") for i in range(30)]
+    parts = [part for words in shared for part in (words[:45], words[5:])] + [words for words in shared for _ in "ab"]
+    texts = [f"{prose(6000 + i, 60)} {' '.join(part)} {prose(7000 + i, 60)}" for i, part in enumerate(parts)]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {tuple(sorted((r.doc_id, r.other_id))) for r in rows} == {(60 + 2 * i, 61 + 2 * i) for i in range(30)}
+
+
 def test_recall_in_a_corpus_made_of_common_phrases(spark):
     phrases, pick = [prose(i, 8) for i in range(300)], random.Random(2)
 
