@@ -273,6 +273,40 @@ def test_recall_in_a_corpus_made_of_common_phrases(spark):
     assert sum(frozenset((i, i + 1)) in found for i in range(0, 300, 2)) >= 0.9 * 150
 
 
+def test_texts_that_share_only_a_phrase_are_not_aligned(monkeypatch):
+    phrase, passage, aligned = prose(1, 30), prose(2, 60), []
+    texts = [f"{prose(100 + i, 60)} {phrase} {passage if i in (20, 70) else prose(300 + i, 60)}" for i in range(90)]
+    table = pa.table(
+        {
+            "doc_id": list(range(90)),
+            "component": list(range(90)),
+            "keys": [[7]] * 90,
+            "is_probe": [True] * 90,
+            "is_other": [True] * 90,
+            "text": texts,
+        }
+    )
+    align = passages.shared_passages
+    monkeypatch.setattr(passages, "shared_passages", lambda a, b: aligned.append(1) or align(a, b))
+    rows = passages._link_groups(table).to_pylist()
+    assert [(r["doc_id"], r["other_id"]) for r in rows] == [(20, 70)]
+    assert len(aligned) == 1
+
+
+def test_fewest_distinct_shingles_match_brute_force():
+    draw = np.random.default_rng(3)
+    for size, kinds in ((46, 5), (47, 200), (300, 60), (300, 1), (500, 2000)):
+        values = draw.integers(0, kinds, size, dtype=np.uint64)
+        want = min(len(set(values[i : i + 46].tolist())) for i in range(size - 45))
+        assert passages._fewest_distinct(values) == want
+
+
+def test_only_texts_to_compare_are_passed_on(spark):
+    docs = documents(spark, ["text"] * 4000)
+    got = {r.doc_id for r in passages._among(docs, docs.where("doc_id % 40 = 0").select("doc_id")).collect()}
+    assert got >= set(range(0, 4000, 40)) and len(got) < 400
+
+
 def test_a_passage_changed_in_one_place_stays_whole():
     a = np.arange(1, 301, dtype=np.uint64)
     b = np.arange(1001, 1301, dtype=np.uint64)
