@@ -261,6 +261,25 @@ def test_a_passage_is_found_where_earlier_documents_hold_only_parts_of_it(spark)
     assert {tuple(sorted((r.doc_id, r.other_id))) for r in rows} == {(60 + 2 * i, 61 + 2 * i) for i in range(30)}
 
 
+def test_copies_are_compared_with_other_groups_once(spark, monkeypatch, tmp_path):
+    phrase = prose(1, 35)
+    texts = [f"{prose(10 + i, 60)} {phrase} {prose(20 + i, 60)}" for i in range(3)]
+    monkeypatch.setattr(passages, "new_work_dir", lambda *_: str(tmp_path))
+    rows = passages.repeated_passages(documents(spark, [texts[0], *[texts[1]] * 80, texts[2]])).collect()
+    assert {r.doc_id for r in rows} | {r.other_id for r in rows} == set(range(1, 81))
+    members = spark.read.parquet(f"{tmp_path}/members")
+    assert sorted(r.doc_id for r in members.where("first_id = 0").collect()) == [1, 81]
+
+
+def test_copies_are_linked_where_earlier_documents_hold_all_their_keys(spark):
+    shared = [prose(5000 + i, 50).split(" ") for i in range(30)]
+    texts = [f"{prose(6000 + i, 60)} {' '.join(part)}" for i, part in enumerate(p for w in shared for p in (w[:45], w[5:]))]
+    rows = passages.repeated_passages(documents(spark, texts + [" ".join(w) for w in shared for _ in range(3)])).collect()
+    groups = {frozenset((r.doc_id, r.other_id)) for r in rows}
+    assert groups == {frozenset((60 + 3 * i, 60 + 3 * i + k)) for i in range(30) for k in (1, 2)}
+    assert all((r.first_word, r.last_word, r.other_first_word, r.other_last_word) == (0, 49, 0, 49) for r in rows)
+
+
 def test_recall_in_a_corpus_made_of_common_phrases(spark):
     phrases, pick = [prose(i, 8) for i in range(300)], random.Random(2)
 
