stream_yearly_winners: rank each batch against the last winners

Symptom: Publishing the winners of a batch cost more CPU than reading and summing up its bars.
Evidence: Each batch ran the range aggregate a second time and read the log of ranges back in full for every year it touched. On 0.09 GB the job took 66 CPU seconds a GB (JVM 59, Python 3, GC 4) and read 1,327,500 rows.
Fix: Ranges only widen, so a year's winner is its last one or a ticker that the batch changed. The batch is ranked with the last published winners, and the log is written but not read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 392 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 169 -> 101 MB; at 6 GB of input CPU 740 -> 412 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.60 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 170 -> 101 MB; with hot keys, at 1 GB of input CPU 645 -> 336 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 169 -> 34 MB.

@@ -28,12 +28,13 @@ def top_k_per(ranges: DataFrame, period: str, k: int, extra_order: tuple[str, ..
     return ranges.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def top1_per_year(ranges: DataFrame) -> DataFrame:
+def top1_per_year(ranges: DataFrame, extra_order: tuple[str, ...] = ()) -> DataFrame:
     """Each year's widest range with its ticker, low and high.
 
     A year whose ranges are all zero still has a winner, the smallest ticker.
+    ``extra_order`` picks among several ranges of the same ticker.
     """
-    return top_k_per(ranges, "year", 1).select("year", "ticker", "low", "high", "difference")
+    return top_k_per(ranges, "year", 1, extra_order).select("year", "ticker", "low", "high", "difference")
 
 
 def yearly_top_fluctuation(bars: DataFrame) -> DataFrame:

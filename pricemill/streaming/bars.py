@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import finite_or_null, is_finite
@@ -14,11 +14,9 @@ from ..operators.bars import between_dates, check_field, latest_bars
 from ..operators.ranking import top1_per_year
 from ..schema import DAILY_BARS_COLUMNS, DAILY_BARS_SCHEMA
 from .common import (
-    BATCH_COL,
     batch_writer,
     read_batches,
     read_latest_batch,
-    read_log,
     read_upserts,
     run_available,
     start_available,
@@ -85,23 +83,19 @@ def stream_yearly_winners(bars: DataFrame, output_path: str, ranges_path: str, c
     """Publish the whole winner table after every batch.
 
     The range aggregate runs in update mode: each batch upserts only the
-    ticker-years it changed into a range log partitioned by year, re-ranks
-    only the years it touched (reading just those year folders), and carries
-    the other years' winners over from the previous publication.  A replayed
-    batch rewrites its own partitions with the same rows.
+    ticker-years it changed into a range log partitioned by year.  Ranges only
+    widen, so a year's winner is either its last one or a ticker that the batch
+    changed, and the log isn't read again.  A replayed batch rewrites its own
+    partitions with the same rows.
     """
     def publish(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
         write_batch(changed, ranges_path, batch_id, partition_by=("year",))
-        years = changed.select("year").distinct()
-        touched = read_log(spark_of(changed), ranges_path, RANGES).join(years, "year", "left_semi")
-        latest = touched.withColumn(
-            "_rn", F.row_number().over(Window.partitionBy("ticker", "year").orderBy(F.col(BATCH_COL).desc()))
-        ).where("_rn = 1").drop("_rn", BATCH_COL)
-        fresh = top1_per_year(latest)
         before = read_latest_batch(spark_of(changed), output_path, RANGES, below=batch_id)
-        fresh = before.join(years, "year", "left_anti").unionByName(fresh.select(*before.columns))
-        write_batch(fresh.select("year", "ticker", "low", "high", "difference"), output_path, batch_id)
+        # At equal width, the new range of a ticker goes before its last one.
+        new = changed.where(F.isnotnull("year")).withColumn("age", F.lit(0))
+        winners = top1_per_year(new.unionByName(before.withColumn("age", F.lit(1))), extra_order=("age",))
+        write_batch(winners, output_path, batch_id)
         changed.unpersist()
 
     run_available(start_available(_stream_ranges(bars), checkpoint, publish))

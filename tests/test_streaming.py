@@ -75,6 +75,27 @@ def test_stream_ranges_and_winners(spark, scratch, bars):
     assert rows(SB.read_yearly_winners(spark, f"{scratch}/winners")) == rows(R.yearly_top_fluctuation(bars))
 
 
+def test_winners_follow_from_the_last_ones_and_the_changed_ranges(spark, scratch):
+    def arrive(log, *bars):
+        bars_df(spark, [bar_row(*bar, close=1) for bar in bars]).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = stream_parquet(spark, f"{scratch}/in", DAILY_BARS_SCHEMA)
+        SB.stream_yearly_winners(stream, f"{scratch}/win", f"{scratch}/{log}", f"{scratch}/cp")
+        found = SB.read_yearly_winners(spark, f"{scratch}/win").orderBy("year").collect()
+        return [(r.year, r.ticker, r.low, r.high) for r in found]
+
+    # A bar without a date belongs to no year.
+    assert arrive("a", ("KB", "2020-01-02", 1e17, 1), ("KA", "2021-01-04", 9, 1), ("KC", None, 5, 1)) == [
+        (2020, "KB", 1, 1e17), (2021, "KA", 1, 9)
+    ]
+    # The first winners stand against narrower ranges, also when the log of ranges begins anew.
+    assert arrive("b", ("KC", "2020-01-03", 9, 1), ("KC", "2021-01-05", 4, 1)) == [(2020, "KB", 1, 1e17), (2021, "KA", 1, 9)]
+    # A lower low that is too small to widen the range is still shown, and ties go to the smallest ticker.
+    assert arrive("b", ("KB", "2020-01-06", 5, 0), ("K", "2021-01-06", 10, 2)) == [(2020, "KB", 0, 1e17), (2021, "K", 2, 10)]
+    assert arrive("b", ("KC", "2021-01-07", 20, 3), (None, "2022-01-07", 3, 1)) == [
+        (2020, "KB", 0, 1e17), (2021, "KC", 1, 20), (2022, None, 1, 3)
+    ]
+
+
 def test_stream_upsert(spark, scratch, bars):
     run_in_arrivals(spark, scratch, bars, DAILY_BARS_SCHEMA, F.col("received_at").desc(),
                     lambda s: SB.stream_upsert_daily_bars(s, f"{scratch}/cur", f"{scratch}/cp"))
