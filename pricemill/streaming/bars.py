stream_yearly_winners: cluster the logged ranges by year

Symptom: Most of the CPU time of a batch went into writing the log of ranges, which is far smaller than the bars.
Evidence: The log is stored by year, and each task of the aggregate held rows of every year, so 12 tasks wrote to 50 folders each. On 0.09 GB that stage took 2.5 of the job's 4 CPU seconds.
Fix: The changed ranges are range-partitioned by year and ticker before they are written, so a task writes to few folders and a large year is still shared out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 392 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 169 -> 101 MB; at 6 GB of input CPU 740 -> 412 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.60 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 170 -> 101 MB; with hot keys, at 1 GB of input CPU 645 -> 336 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 169 -> 34 MB.

@@ -90,7 +90,8 @@ def stream_yearly_winners(bars: DataFrame, output_path: str, ranges_path: str, c
     """
     def publish(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
-        write_batch(changed, ranges_path, batch_id, partition_by=("year",))
+        # Range-partition on (year, ticker) so each task writes to few year folders.
+        write_batch(changed.repartitionByRange("year", "ticker"), ranges_path, batch_id, partition_by=("year",))
         before = read_latest_batch(spark_of(changed), output_path, RANGES, below=batch_id)
         # At equal width, the new range of a ticker goes before its last one.
         new = changed.where(F.isnotnull("year")).withColumn("age", F.lit(0))

@@ -96,6 +96,17 @@ def test_winners_follow_from_the_last_ones_and_the_changed_ranges(spark, scratch
     ]
 
 
+def test_a_batch_logs_the_ranges_of_a_year_in_few_files(spark, scratch):
+    days = [dt.date(year, 1, 2) for year in range(2000, 2020)]
+    bars_df(spark, [bar_row(f"K{i}", day, 2, 1, 1) for i in range(20) for day in days]).write.parquet(f"{scratch}/in")
+    stream = stream_parquet(spark, f"{scratch}/in", DAILY_BARS_SCHEMA)
+    SB.stream_yearly_winners(stream, f"{scratch}/win", f"{scratch}/log", f"{scratch}/cp")
+    log = spark.read.parquet(f"{scratch}/log")
+    assert log.count() == 20 * 20
+    # A year takes a file more only where two tasks share it.
+    assert len(log.inputFiles()) < 20 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_stream_upsert(spark, scratch, bars):
     run_in_arrivals(spark, scratch, bars, DAILY_BARS_SCHEMA, F.col("received_at").desc(),
                     lambda s: SB.stream_upsert_daily_bars(s, f"{scratch}/cur", f"{scratch}/cp"))
