@@ -37,8 +37,8 @@ def merge_bars(batch: DataFrame, state_path: str, batch_id: int, period: str = "
     if period not in PERIODS:
         raise ValueError(f"period must be one of {PERIODS}, got {period!r}")
     incoming = latest_bars(batch.select(*DAILY_BARS_COLUMNS)).withColumn(PERIOD, F.trunc("trade_date", period))
-    # Range-partition on (period, ticker) so each task writes to few period folders.
-    write_batch(incoming.repartitionByRange(PERIOD, "ticker"), state_path, batch_id, partition_by=(PERIOD,))
+    # Each task writes to few period folders; a large period is split over several tasks.
+    write_batch(incoming.hint("rebalance", F.col(PERIOD)), state_path, batch_id, partition_by=(PERIOD,))
 
 
 def upsert_in_batches(
