word_index: gather the lines of a word before the shuffle

Symptom: Building the index shuffled many times the size of the texts.
Evidence: Words were first counted by line, which sent the word and its file through the shuffle for every line, and then gathered by file in a second shuffle. On 200,000 lines (0.01 GB) the job wrote 57 MB of shuffle and read 76 MB.
Fix: Each task collects the set of lines of a word and file before the only shuffle, and occurrences are counted in the same step.
Effect: at 1 GB of input CPU 386 -> 360 s, shuffle 0.62 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 235 -> 75 MB; at 6 GB of input CPU 1348 -> 884 s, shuffle 3.85 -> 1.59 GB, spill 0.00 -> 0.84 GB, read 0.76 -> 0.76 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 396 -> 346 s, shuffle 0.62 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 235 -> 75 MB.

@@ -28,16 +28,13 @@ def word_index(lines: DataFrame, stop_list: DataFrame, case_sensitive: bool = Fa
     """``word, file_path, occurrences, line_nos`` of every word in every file.
 
     Words are formed as in the word count.  ``line_nos`` are the lines that hold
-    the word, each once and ascending.  A frequent word is first counted by line,
-    before the shuffle.
+    the word, each once and ascending.  Each task gathers the lines of its words
+    before the shuffle, so a word and its file are sent once, not for every line.
     """
-    by_line = words_of(lines, stop_list, case_sensitive, keys=("file_path", "line_no")).groupBy(
-        "word", "file_path", "line_no"
-    )
     return (
-        by_line.agg(F.count("*").alias("n"))
+        words_of(lines, stop_list, case_sensitive, keys=("file_path", "line_no"))
         .groupBy("word", "file_path")
-        .agg(F.sum("n").alias("occurrences"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+        .agg(F.count("*").alias("occurrences"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
     )
 
 

@@ -10,7 +10,7 @@ from pricemill.plans import word_index as WI
 from pricemill.sources import tables as T
 
 from .conftest import table_folder
-from .test_plans import plan
+from .test_plans import plan, shuffles
 
 BAD = ["", "ticker,date,open,high,low,close", "KA,2020-02-30,1,4,2,3", "KA,2020-01-02,1,4", "KA,2020-01-02,1,x,2,3"]
 
@@ -84,3 +84,15 @@ def test_lines_that_hold_every_word(spark, scratch):
     WI.write_word_index(WI.word_index(lines, stop), f"{scratch}/index")
     found = WI.find_words(spark, f"{scratch}/index", ["RED", "fox"])
     assert {tuple(r) for r in WI.lines_with_all(found).collect()} == {("f", 1), ("g", 1)}
+
+
+def test_the_index_is_gathered_before_its_only_shuffle(spark):
+    rows = [("f", 2, "fox, Fox red"), ("f", 1, "fox"), ("f", 1, "fox"), ("g", None, "red"), ("g", 3, None), (None, 4, "red the")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, text string")
+    index = WI.word_index(lines, spark.createDataFrame([("the",)], "word string"))
+    p = plan(index)
+    assert shuffles(p) == 1 and "partial_collect_set(line_no" in p
+    # Lines that come twice count twice, but are listed once; a line without a number isn't listed.
+    assert {(r.word, r.file_path): (r.occurrences, r.line_nos) for r in index.collect()} == {
+        ("fox", "f"): (4, [1, 2]), ("red", "f"): (1, [2]), ("red", "g"): (1, []), ("red", None): (1, [4]),
+    }
